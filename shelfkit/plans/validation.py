@@ -13,7 +13,8 @@ from shelfkit.operators import checks as C
 from shelfkit.operators.keys import anti_join, lookup
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog, scan_in_ranges
-from shelfkit.spec import STAGING_SCHEMA
+from shelfkit.plans.sql_text import TOO_LONG_SQL, utf16_units_sql
+from shelfkit.spec import BOUNDED_COLUMNS, STAGING_SCHEMA
 
 
 def check_primary_key(spark: SparkSession, base: str) -> DataFrame:
@@ -187,12 +188,8 @@ def key_lookup(spark: SparkSession, base: str) -> DataFrame:
     return out.select("src_seq", "publisher", F.col("publisher_id").cast("long"))
 
 
-_BOUNDED = ["sku", "title", "category", "supplier", "publisher", "pub_year", "author", "weight",
-            "dimensions", "binding"]
-
-
-def _units_sql(c: str) -> str:
-    return (f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))")
+_BOUNDED = BOUNDED_COLUMNS
+_units_sql = utf16_units_sql
 
 
 CHECK_PRIMARY_KEY_SQL = """
@@ -229,7 +226,7 @@ CHECK_LENGTH_SQL = " UNION ALL ".join(
     f"CAST(length({c}) AS INTEGER) AS char_count FROM staged_books "
     f"WHERE {c} IS NOT NULL AND {_units_sql(c)} > 255" for c in _BOUNDED)
 
-_TOO_LONG_SQL = " OR ".join(f"coalesce({_units_sql(c)} > 255, false)" for c in _BOUNDED)
+_TOO_LONG_SQL = TOO_LONG_SQL
 
 STAGING_QUARANTINE_SQL = f"""
 WITH f AS (SELECT src_seq, sku, ({_TOO_LONG_SQL}) AS too_long FROM staged_books),
