@@ -126,3 +126,33 @@ def last_rows(df: DataFrame, key: str, order_col: str = "src_seq") -> DataFrame:
     keyed = df.where(F.col(key).isNotNull())
     winners = keyed.groupBy(key).agg(F.max(order_col).alias("_win"))
     return keyed.join(winners.select("_win"), keyed[order_col] == winners["_win"], "left_semi")
+
+
+def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in ``order_cols`` order, ties (even many identical
+    rows) broken arbitrarily, without putting any group in one task.
+
+    Rows get a unique tiebreaker, are range-partitioned on the order plus the
+    tiebreaker (so a value held by many rows spreads over several ranges),
+    sorted within each range and checkpointed.  The position inside a range
+    comes from ``monotonically_increasing_id``; the range's offset from the
+    row counts of the ranges before it, one number per range.
+    """
+    from shelfkit.session import materialize
+    spark = df.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism,
+                              math.ceil(df.count() / ROWS_PER_BUCKET))
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.col(c) for c in order_cols] + [F.col("_tie")]
+    ranged = materialize(keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    return (ranged.withColumn("_part", part)
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(out_col, F.col("_start") + local + F.lit(1))
+            .drop("_tie", "_mid", "_part", "_start"))

@@ -32,22 +32,36 @@ def max_id(stored: DataFrame, id_col: str) -> int:
 
 
 def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
-                order_col: str = "src_seq") -> DataFrame:
+                order_col: str = "src_seq", floor: int = 0) -> DataFrame:
     """Distinct values of the dimension's column that no stored member has
-    (exact, NULL-safe), numbered after the stored maximum by first appearance."""
+    (exact, NULL-safe), numbered after the stored maximum (or ``floor`` when
+    larger) by first appearance."""
     members = first_seen(eligible, dim.source, order_col)
     fresh = anti_join(members, stored, [(dim.source, dim.name_col)])
-    numbered = dense_number(fresh, "first_seq", dim.id_col, offset=max_id(stored, dim.id_col))
+    start = max(max_id(stored, dim.id_col), floor)
+    numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start)
     return numbered.select(F.col(dim.id_col), F.col(dim.source).alias(dim.name_col), "first_seq")
 
 
 def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
-                     order_col: str = "src_seq") -> tuple[int, DataFrame]:
+                     order_col: str = "src_seq", floor: int = 0) -> tuple[int, DataFrame]:
     """Append the new members of one dimension found in ``rows``; stored ids stay."""
-    fresh = new_members(rows, store.read(dim.name), dim, order_col)
+    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor)
     return store.append(dim.name, fresh)
 
 
+def referenced_max(store: TableStore, dim: Dimension, model: Model = BOOKS) -> int:
+    """Largest id of ``dim`` that any stored entity or link row refers to,
+    including references that match no member."""
+    values = []
+    if dim in model.entity.references:
+        values.append(max_id(store.read(model.entity.name), dim.id_col))
+    for br in model.bridges:
+        if br.dimension == dim:
+            values.append(max_id(store.read(br.name), dim.id_col))
+    return max(values, default=0)
+
+
 def new_entities(eligible: DataFrame, stored: DataFrame, model: Model = BOOKS) -> DataFrame:
     """One row per key the entity table lacks, taken from the key's first
     eligible row (first write wins; later values are ignored)."""
@@ -91,12 +105,15 @@ class LoadResult:
 
 
 def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
-         tables: list[str] | None = None) -> LoadResult:
+         tables: list[str] | None = None, skip_referenced_ids: bool = False) -> LoadResult:
     """Load staged rows into the store's targets: dimensions, then the entity,
     then the links; each append holds only keys the target lacks.
 
     ``tables`` limits the run to some targets (for example the dimensions
-    only).  An empty input stops the run before anything is written.
+    only).  An empty input stops the run before anything is written.  With
+    ``skip_referenced_ids`` new members also start above every id a stored
+    book or link refers to, so a dangling reference never comes to name a
+    new member.
     """
     wanted = tables or model.table_names
     result = LoadResult({t: 0 for t in model.table_names})
@@ -117,8 +134,9 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
 
     for dim in model.dimensions:
         if dim.name in wanted:
+            floor = referenced_max(store, dim, model) if skip_referenced_ids else 0
             result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col)
+                eligible, store, dim, model.order_col, floor)
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity

@@ -8,7 +8,6 @@ gets a fresh temporary folder when the setting is missing.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,12 +65,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's tables."""
+    """A fresh (not yet created) folder under the shared checkpoint folder for
+    one run's tables; the writers create it."""
     base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/shelfkit-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/shelfkit-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
