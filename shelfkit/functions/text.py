@@ -32,19 +32,24 @@ def is_blank(col: Column | str) -> Column:
     return c.rlike("^[ \\t\\r\\n]*$")
 
 
+def _fold(value):
+    if not isinstance(value, str):
+        return value
+    return " ".join(unicodedata.normalize("NFC", value).split()).lower()
+
+
 @F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC composition (Spark has no built-in normalizer)."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _fold_names(values: pd.Series) -> pd.Series:
+    return values.map(_fold)
 
 
 def fold_name(col: Column | str) -> Column:
-    """Folded form of a name: NFC, trimmed, inner white space runs made one space,
-    then lower-cased.  Two names with the same folded form differ only in case,
-    spacing or Unicode composition."""
+    """Folded form of a name: Unicode NFC, trimmed, inner white space runs made
+    one space, then lower-cased.  Two names with the same folded form differ
+    only in case, spacing or Unicode composition.  Spark has no built-in NFC,
+    so this is a vectorized (Arrow) UDF; callers apply it to distinct names."""
     c = F.col(col) if isinstance(col, str) else col
-    spaced = F.regexp_replace(nfc(c), "\\s+", " ")
-    return F.lower(F.regexp_replace(spaced, "^ | $", ""))
+    return _fold_names(c)
 
 
 def fold_sku(col: Column | str) -> Column:
