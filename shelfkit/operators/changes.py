@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfkit.functions import documents as D
 from shelfkit.spec import DOCUMENT_FIELDS
@@ -135,14 +134,7 @@ def attach_documents(decoded: DataFrame, export: DataFrame, ops: tuple[str, ...]
             .drop("_exp_id", "_exp_json"))
 
 
-_REMOVED = T.ArrayType(T.StringType())
-
-
-def field_changes(decoded: DataFrame) -> DataFrame:
-    """One row per update event and field it sets or removes:
-    ``(doc_id, src_seq, field, value variant, removed)``."""
-    updates = filter_operations(decoded, ("update",))
-    desc = F.try_variant_get(F.col("event"), "$.updateDescription", "variant")
+def _changes(updates: DataFrame, desc: Column) -> DataFrame:
     set_map = F.try_variant_get(desc, "$.updatedFields", "map<string,variant>")
     removed = F.try_variant_get(desc, "$.removedFields", "array<string>")
     sets = updates.select("doc_id", "src_seq", F.explode(set_map).alias("field", "value")).withColumn(
@@ -150,3 +142,105 @@ def field_changes(decoded: DataFrame) -> DataFrame:
     rems = updates.select("doc_id", "src_seq", F.explode(removed).alias("field")).withColumn(
         "value", F.lit(None).cast("variant")).withColumn("removed", F.lit(True))
     return sets.unionByName(rems)
+
+
+def field_changes(decoded: DataFrame) -> DataFrame:
+    """One row per update event and field it sets or removes:
+    ``(doc_id, src_seq, field, value variant, removed)``."""
+    updates = filter_operations(decoded, ("update",))
+    return _changes(updates, F.try_variant_get(F.col("event"), "$.updateDescription", "variant"))
+
+
+_RESETS = ("delete", "replace")
+_CREATES = ("insert", "update")
+
+
+def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Current state of every document after applying the feed over the export.
+
+    Events apply in ``src_seq`` order per document: insert sets the document
+    unless it exists; replace sets it; update sets ``updatedFields`` and drops
+    ``removedFields`` (on an absent document it takes ``fullDocument`` when
+    that is an object); delete removes it.
+
+    The fold is rewritten as aggregates so that a document receiving a large
+    share of all events never lands in one task:
+
+    * the last delete or replace (the anchor) fixes the state after it;
+    * after a delete (or with no anchor and no export) the first insert or
+      update carrying a document creates the base; otherwise the base is the
+      replace's document or the exported one;
+    * each field's final value is its last update when that update follows
+      the base, else the base's value.  Updates are reduced to the last one
+      per (document, field) before any join.
+
+    ``fields`` maps output columns to document field names; only those fields
+    (matched ignoring case, the exact spelling first) are carried.  Returns
+    ``doc_id``, the conformed columns and ``last_src_seq``.
+    """
+    from shelfkit.session import materialize
+    ev = materialize(well_formed(decoded).select(
+        "doc_id", "src_seq", "op", "has_document", F.to_json("document").alias("doc_json"),
+        F.to_json(F.try_variant_get(F.col("event"), "$.updateDescription", "variant")).alias("upd_json")))
+    lowered = [n.lower() for n in fields.values()]
+
+    anchors = ev.where(F.col("op").isin(*_RESETS)).groupBy("doc_id").agg(
+        F.max_by(F.struct("src_seq", "op"), "src_seq").alias("_a"))
+    anchors = anchors.select("doc_id", F.col("_a.src_seq").alias("a_seq"), F.col("_a.op").alias("a_op"))
+
+    creators = ev.where(F.col("op").isin(*_CREATES) & F.col("has_document")).select("doc_id", "src_seq")
+    after = creators.join(anchors.select("doc_id", "a_seq"), "doc_id", "left").where(
+        F.col("src_seq") > F.coalesce(F.col("a_seq"), F.lit(-1)))
+    first_creator = after.groupBy("doc_id").agg(F.min("src_seq").alias("c_seq"))
+
+    exported = export.select("doc_id", F.lit(True).alias("exported"))
+    ids = ev.select("doc_id").unionByName(export.select("doc_id")).distinct()
+    b = (ids.join(anchors, "doc_id", "left").join(exported, "doc_id", "left")
+         .join(first_creator, "doc_id", "left"))
+    base_seq = (F.when(F.col("a_op") == "replace", F.col("a_seq"))
+                .when(F.col("a_op").isNull() & F.col("exported").isNotNull(), F.lit(None))
+                .otherwise(F.col("c_seq")))
+    from_export = F.col("a_op").isNull() & F.col("exported").isNotNull()
+    bases = b.select("doc_id", base_seq.cast("long").alias("base_seq"),
+                     F.coalesce(from_export, F.lit(False)).alias("from_export"))
+    bases = bases.where(F.col("from_export") | F.col("base_seq").isNotNull())
+
+    event_docs = ev.select(F.col("src_seq").alias("_bs"), F.col("doc_json").alias("_ev_doc"))
+    export_docs = export.select(F.col("doc_id").alias("_xid"), F.col("doc_json").alias("_x_doc"))
+    with_docs = (bases.join(event_docs, bases["base_seq"] == event_docs["_bs"], "left")
+                 .join(export_docs, bases["doc_id"] == export_docs["_xid"], "left"))
+    base_doc = F.when(F.col("from_export"), F.col("_x_doc")).otherwise(F.col("_ev_doc"))
+    base_map = D.as_map(D.parse_json(base_doc))
+    keep = F.map_filter(base_map, lambda k, v: F.lower(k).isin(*lowered))
+    base_fields = with_docs.select("doc_id", F.explode(keep).alias("key", "value")).select(
+        "doc_id", "key", F.to_json("value").alias("value"), F.lit(False).alias("removed"),
+        F.lit(0).alias("prio"))
+
+    updates = ev.where(F.col("op") == "update")
+    changes = _changes(updates, D.parse_json(F.col("upd_json"))).where(F.lower("field").isin(*lowered))
+    last = changes.groupBy("doc_id", "field").agg(
+        F.max_by(F.struct(F.to_json("value").alias("value"), "removed"), "src_seq").alias("_l"),
+        F.max("src_seq").alias("_ls"))
+    applied = last.join(bases.select("doc_id", "base_seq"), "doc_id").where(
+        F.col("_ls") > F.coalesce(F.col("base_seq"), F.lit(-1)))
+    upd_fields = applied.select("doc_id", F.col("field").alias("key"), F.col("_l.value").alias("value"),
+                                F.col("_l.removed").alias("removed"), F.lit(1).alias("prio"))
+
+    final = base_fields.unionByName(upd_fields).groupBy("doc_id", "key").agg(
+        F.max_by(F.struct("value", "removed"), "prio").alias("_f"))
+    final = final.where(~F.col("_f.removed")).select("doc_id", "key", F.col("_f.value").alias("value"))
+
+    picks = []
+    for col, name in fields.items():
+        order = F.when(F.lower("key") == name.lower(),
+                       F.struct((F.col("key") != F.lit(name)).alias("_not_exact"), F.col("key")))
+        picks.append(F.min_by("value", order).alias(col))
+    chosen = final.groupBy("doc_id").agg(*picks)
+
+    upd_max = ev.where(F.col("op") == "update").groupBy("doc_id").agg(F.max("src_seq").alias("_um"))
+    out = bases.join(chosen, "doc_id", "left").join(upd_max, "doc_id", "left")
+    last_seq = F.when(F.col("_um") > F.coalesce(F.col("base_seq"), F.lit(-1)),
+                      F.col("_um")).otherwise(F.col("base_seq"))
+    types = D.staging_types()
+    conformed = [D.conform_value(D.parse_json(F.col(c)), types[c]).alias(c) for c in fields]
+    return out.select("doc_id", *conformed, last_seq.alias("last_src_seq"))
