@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkit.operators import checks as C
+from shelfkit.operators.keys import first_rows
 from shelfkit.operators.load import load, new_members, seed_store
 from shelfkit.plans.sql_text import ELIGIBLE_SQL
 from shelfkit.session import work_dir
@@ -85,9 +86,10 @@ def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
     """The staged books to append (SKUs the book target lacks, first row wins),
     appended to a copy of the book target after its dimensions are extended."""
     store = seeded_store(spark, base, "insert")
-    result = load(Catalog(spark, base).staged(), store,
-                  tables=[d.name for d in BOOKS.dimensions] + ["book"])
-    return result.added["book"].select("sku", "src_seq", "title", "sale_price")
+    staged = Catalog(spark, base).staged()
+    result = load(staged, store, tables=[d.name for d in BOOKS.dimensions] + ["book"])
+    winners = first_rows(C.eligible(staged), "sku").select("sku", "src_seq", "title", "sale_price")
+    return winners.join(result.added["book"].select("sku"), "sku", "left_semi")
 
 
 def new_book_authors(spark: SparkSession, base: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Target tables: a folder of Parquet tables (or JDBC tables) that loads append to.
 
-Appends match columns by name, never by position.  New rows are computed once
-and checkpointed before they are counted and written, because they are
-derived from the very table they are appended to: re-evaluating them after the
-write would find nothing new.
+Appends match columns by name, never by position.  New rows are derived from
+the very table they are appended to, so they are computed once and written;
+re-evaluating them after the write would find nothing new.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,12 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 class TableStore:
     """Target tables stored as ``<root>/<table>`` Parquet folders.
 
+    Each append writes its rows once, into a new subfolder of the table, and
+    then counts them from the Parquet footers of that subfolder alone.  The
+    subfolder is an immutable snapshot of what the append added, so callers
+    can keep using it after later appends change the table.  An append that
+    adds nothing removes the subfolder it has just written.
+
     ``on_written(table, rows)`` is called after each append; a caller can
     use it to report progress or to stop a run between two writes.
     """
@@ -53,42 +59,51 @@ class TableStore:
         """Declare a table outside the model (rejects, staging, ...)."""
         self.extra_schemas[table] = schema
 
-    def exists(self, table: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(jsc.hadoopConfiguration())
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, table: str) -> bool:
+        fs, path = self._fs_path(self.path(table))
         return bool(fs.exists(path))
 
     def create(self, table: str) -> None:
         """Create an empty table with its declared schema unless it exists."""
         if not self.exists(table):
             empty = self.spark.createDataFrame([], self.schema(table))
-            empty.write.mode("errorifexists").parquet(self.path(table))
+            empty.write.mode("errorifexists").parquet(f"{self.path(table)}/created")
 
     def create_all(self) -> None:
         for table in self.model.table_names:
             self.create(table)
 
+    def _read_path(self, path: str, table: str) -> DataFrame:
+        return (self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", "true")
+                .parquet(path))
+
     def read(self, table: str) -> DataFrame:
-        self.create(table)
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        if not self.exists(table):
+            return self.spark.createDataFrame([], self.schema(table))
+        return self._read_path(self.path(table), table)
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Overwrite a table, e.g. to start a store from a copy of other targets."""
-        conform_to(df, self.schema(table)).write.mode("overwrite").parquet(self.path(table))
+        """Start a table from ``df``, e.g. a copy of other targets."""
+        conform_to(df, self.schema(table)).write.mode("overwrite").parquet(f"{self.path(table)}/seed")
 
     def append(self, table: str, rows: DataFrame) -> tuple[int, DataFrame]:
-        """Append ``rows`` by column name; returns the count and the
-        materialized rows (with any extra columns they carried)."""
-        self.create(table)
-        fixed = materialize(rows)
-        n = fixed.count()
-        if n:
-            conform_to(fixed, self.schema(table)).write.mode("append").parquet(self.path(table))
+        """Append ``rows`` by column name; returns the count and the appended rows."""
+        part = f"{self.path(table)}/append-{uuid.uuid4().hex}"
+        conform_to(rows, self.schema(table)).write.mode("errorifexists").parquet(part)
+        added = self._read_path(part, table)
+        n = added.count()
+        if n == 0:
+            fs, path = self._fs_path(part)
+            fs.delete(path, True)
+            added = self.spark.createDataFrame([], self.schema(table))
         if self.on_written is not None:
             self.on_written(table, n)
-        return n, fixed
+        return n, added
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
