@@ -68,16 +68,23 @@ def as_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def field_ci(doc_map: Column, name: str) -> Column:
-    """A document field matched ignoring letter case; the exact spelling wins.
+def lowered_keys(doc_map: Column) -> Column:
+    """The document's keys in lower case, in document order."""
+    return F.transform(F.map_keys(doc_map), lambda k: F.lower(k))
+
+
+def field_ci(doc_map: Column, name: str, lowered: Column | None = None) -> Column:
+    """A document field matched ignoring letter case; the exact spelling wins,
+    else the first key in document order whose lower case matches.
 
     Returns the variant value (a JSON null stays a variant null) or SQL NULL
-    when no key matches.
+    when no key matches.  ``lowered`` may pass :func:`lowered_keys` computed once.
     """
-    lname = name.lower()
-    exact = F.element_at(doc_map, F.lit(name))
-    loose = F.get(F.filter(F.map_entries(doc_map), lambda e: F.lower(e["key"]) == lname), 0)["value"]
-    return F.when(F.map_contains_key(doc_map, F.lit(name)), exact).otherwise(loose)
+    lowered = lowered if lowered is not None else lowered_keys(doc_map)
+    position = F.array_position(lowered, F.lit(name.lower()))
+    loose = F.when(position > 0, F.element_at(F.map_values(doc_map), position.cast("int")))
+    return F.when(F.map_contains_key(doc_map, F.lit(name)),
+                  F.element_at(doc_map, F.lit(name))).otherwise(loose)
 
 
 def unwrap_number(v: Column) -> Column:
@@ -126,9 +133,10 @@ def staging_types() -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in STAGING_SCHEMA.fields if f.name != "src_seq"}
 
 
-def conformed_columns(doc_map: Column, fields: dict[str, str] | None = None) -> list[Column]:
+def conformed_columns(doc_map: Column, fields: dict[str, str] | None = None,
+                      lowered: Column | None = None) -> list[Column]:
     """The staging columns of a document (given as :func:`as_map`), each
     conformed to its declared type."""
     fields = fields or DOCUMENT_FIELDS
     types = staging_types()
-    return [conform_value(field_ci(doc_map, fields[c]), types[c]).alias(c) for c in fields]
+    return [conform_value(field_ci(doc_map, fields[c], lowered), types[c]).alias(c) for c in fields]

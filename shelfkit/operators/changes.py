@@ -25,27 +25,31 @@ def messages(feed: DataFrame) -> DataFrame:
 
 def decode(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decode each message: the event as a variant plus ``well_formed``,
-    ``op``, ``doc_id``, ``has_document`` and ``cluster_time``.
+    ``op``, ``doc_id``, ``document``, ``has_document`` and ``cluster_time``.
 
     A message is well formed when it parses, its event parses as an object,
     and the event has a string ``operationType`` and a string
     ``documentKey._id.$oid``.  ``op`` and ``doc_id`` are NULL otherwise.
+
+    The JSON is parsed inside a generator over a one-element array: filters
+    on the decoded fields cannot be pushed below a generator, so each message
+    is parsed exactly once however many later expressions use the event.
     """
     rows = messages(feed) if dedupe else feed
-    ev = rows.withColumn("event", D.event_variant(F.col("msg_value")))
+    parsed = rows.select("*", F.inline(F.array(F.struct(
+        D.event_variant(F.col("msg_value")).alias("event")))))
     op = D.string_at(F.col("event"), "operationType")
     oid = D.string_at(F.col("event"), "documentKey", "_id", "$oid")
-    decoded = ev.withColumn("_op", op).withColumn("_oid", oid)
-    well = F.col("_op").isNotNull() & F.col("_oid").isNotNull()
+    well = op.isNotNull() & oid.isNotNull()
+    doc_map = F.try_variant_get(F.col("event"), "$.fullDocument", "map<string,variant>")
     cluster = F.try_variant_get(F.col("event"), "$.clusterTime['$timestamp'].t", "bigint")
-    return (decoded
-            .withColumn("well_formed", well)
-            .withColumn("op", F.when(well, F.col("_op")))
-            .withColumn("doc_id", F.when(well, F.col("_oid")))
-            .withColumn("document", F.when(well, D.object_at(F.col("event"), "fullDocument")))
-            .withColumn("has_document", F.col("document").isNotNull())
-            .withColumn("cluster_time", F.when(well, F.timestamp_seconds(cluster)))
-            .drop("_op", "_oid"))
+    fields = parsed.select("*", F.inline(F.array(F.struct(
+        well.alias("well_formed"), F.when(well, op).alias("op"), F.when(well, oid).alias("doc_id"),
+        F.when(well, doc_map).alias("document_map"),
+        F.when(well, F.timestamp_seconds(cluster)).alias("cluster_time")))))
+    return (fields.withColumn("has_document", F.col("document_map").isNotNull())
+            .withColumn("document", F.when(F.col("has_document"),
+                                           F.try_variant_get(F.col("event"), "$.fullDocument", "variant"))))
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
@@ -71,9 +75,14 @@ def conform(df: DataFrame, doc_col: str = "document",
     numbers are unwrapped, and values that do not fit the column's type,
     JSON nulls and missing fields become NULL.
     """
-    with_map = df.withColumn("_doc_map", D.as_map(F.col(doc_col)))
-    cols = D.conformed_columns(F.col("_doc_map"), fields)
-    return with_map.select("*", *cols).drop("_doc_map")
+    if doc_col == "document" and "document_map" in df.columns:
+        doc_map = F.col("document_map")
+    else:
+        doc_map = D.as_map(F.col(doc_col))
+    with_map = df.select("*", F.inline(F.array(F.struct(
+        doc_map.alias("_doc_map"), D.lowered_keys(doc_map).alias("_doc_keys")))))
+    cols = D.conformed_columns(F.col("_doc_map"), fields, F.col("_doc_keys"))
+    return with_map.select("*", *cols).drop("_doc_map", "_doc_keys")
 
 
 def inserted_documents(decoded: DataFrame) -> DataFrame:

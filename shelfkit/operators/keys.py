@@ -42,7 +42,7 @@ def first_seen(df: DataFrame, col: str, order_col: str = "src_seq",
 
 
 def dense_number(df: DataFrame, order_col: str, id_col: str, offset: int = 0,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, known_max: int | None = None) -> DataFrame:
     """Add ``id_col`` = offset + 1..N in increasing ``order_col`` (values unique).
 
     Up to ``rows_per_bucket`` members are numbered by one window.  Larger
@@ -50,8 +50,10 @@ def dense_number(df: DataFrame, order_col: str, id_col: str, offset: int = 0,
     approximate quantiles, counted per range, and numbered per range plus the
     running count of the ranges before it.  The offsets table has one row per
     range, a bound the function chooses, so broadcasting it is safe.
+    ``known_max``, an upper bound on the row count known to the caller, saves
+    counting when it is already small enough.
     """
-    n = df.count()
+    n = known_max if known_max is not None and known_max <= rows_per_bucket else df.count()
     if n <= rows_per_bucket:
         w = Window.partitionBy(F.lit(0)).orderBy(F.col(order_col))
         return df.withColumn(id_col, F.row_number().over(w).cast("long") + F.lit(offset))

@@ -32,21 +32,23 @@ def max_id(stored: DataFrame, id_col: str) -> int:
 
 
 def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
-                order_col: str = "src_seq", floor: int = 0) -> DataFrame:
+                order_col: str = "src_seq", floor: int = 0, max_rows: int | None = None) -> DataFrame:
     """Distinct values of the dimension's column that no stored member has
     (exact, NULL-safe), numbered after the stored maximum (or ``floor`` when
-    larger) by first appearance."""
+    larger) by first appearance.  ``max_rows``, when known, bounds the
+    number of members (e.g. the input's row count)."""
     members = first_seen(eligible, dim.source, order_col)
     fresh = anti_join(members, stored, [(dim.source, dim.name_col)])
     start = max(max_id(stored, dim.id_col), floor)
-    numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start)
+    numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start, known_max=max_rows)
     return numbered.select(F.col(dim.id_col), F.col(dim.source).alias(dim.name_col), "first_seq")
 
 
 def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
-                     order_col: str = "src_seq", floor: int = 0) -> tuple[int, DataFrame]:
+                     order_col: str = "src_seq", floor: int = 0,
+                     max_rows: int | None = None) -> tuple[int, DataFrame]:
     """Append the new members of one dimension found in ``rows``; stored ids stay."""
-    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor)
+    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows)
     return store.append(dim.name, fresh)
 
 
@@ -117,7 +119,8 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
     """
     wanted = tables or model.table_names
     result = LoadResult({t: 0 for t in model.table_names})
-    if staged.isEmpty():
+    rows = staged.count()
+    if rows == 0:
         return result
 
     key = model.entity.key
@@ -136,7 +139,7 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
         if dim.name in wanted:
             floor = referenced_max(store, dim, model) if skip_referenced_ids else 0
             result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col, floor)
+                eligible, store, dim, model.order_col, floor, max_rows=rows)
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity
@@ -152,9 +155,4 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
     return result
 
 
-def seed_store(store: TableStore, stored: dict[str, DataFrame]) -> TableStore:
-    """Start a store from copies of existing target tables."""
-    for table, df in stored.items():
-        store.replace(table, df)
-    return store
 

@@ -1,8 +1,8 @@
 """Load jobs: incremental loads into copies of the stored targets.
 
 Each job starts a fresh target store under the session's shared work folder
-from the stored tables of ``base`` (so the stored tables themselves are never
-written), runs the load and returns what the contract of the job states.
+whose base layer is the stored tables of ``base`` (read in place, never
+written), runs the load and returns the job's result.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfkit.operators import checks as C
 from shelfkit.operators.keys import first_rows
-from shelfkit.operators.load import load, new_members, seed_store
+from shelfkit.operators.load import load, new_members
 from shelfkit.plans.sql_text import ELIGIBLE_SQL
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
@@ -22,15 +22,16 @@ from shelfkit.sources.targets import TableStore
 from shelfkit.spec import BOOKS, Model
 
 
-def stored_targets(cat: Catalog, model: Model = BOOKS) -> dict[str, DataFrame]:
-    return {t: cat.stored(t, model) for t in model.table_names}
-
-
 def seeded_store(spark: SparkSession, base: str, label: str, model: Model = BOOKS,
                  on_written=None) -> TableStore:
-    """A new store in the shared work folder holding copies of the stored targets."""
-    store = TableStore(spark, work_dir(spark, label), model, on_written)
-    return seed_store(store, stored_targets(Catalog(spark, base), model))
+    """A new store in the shared work folder over the stored targets of ``base``.
+
+    The stored tables are read in place as the store's base layer and never
+    written; the run's appends go to the new folder.
+    """
+    cat = Catalog(spark, base)
+    bases = {t: cat.path(f"stored_{t}") for t in model.table_names}
+    return TableStore(spark, work_dir(spark, label), model, on_written, base_tables=bases)
 
 
 def normalize_and_load(spark: SparkSession, base: str) -> DataFrame:

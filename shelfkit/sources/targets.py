@@ -35,16 +35,21 @@ class TableStore:
     can keep using it after later appends change the table.  An append that
     adds nothing removes the subfolder it has just written.
 
-    ``on_written(table, rows)`` is called after each append; a caller can
-    use it to report progress or to stop a run between two writes.
+    ``base_tables`` maps a table to a read-only Parquet path holding rows
+    loaded earlier; reads see those rows plus this store's appends, and the
+    base path is never written.  ``on_written(table, rows)`` is called after
+    each append; a caller can use it to report progress or to stop a run
+    between two writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: Model = BOOKS,
-                 on_written: Callable[[str, int], None] | None = None):
+                 on_written: Callable[[str, int], None] | None = None,
+                 base_tables: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.model = model
         self.on_written = on_written
+        self.base_tables = dict(base_tables or {})
         self.extra_schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
@@ -83,9 +88,15 @@ class TableStore:
                 .parquet(path))
 
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
+        parts = []
+        if table in self.base_tables:
+            base = self.spark.read.schema(self.schema(table)).parquet(self.base_tables[table])
+            parts.append(conform_to(base, self.schema(table)))
+        if self.exists(table):
+            parts.append(self._read_path(self.path(table), table))
+        if not parts:
             return self.spark.createDataFrame([], self.schema(table))
-        return self._read_path(self.path(table), table)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Start a table from ``df``, e.g. a copy of other targets."""
