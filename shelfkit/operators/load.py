@@ -52,16 +52,18 @@ def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
     return store.append(dim.name, fresh)
 
 
-def referenced_max(store: TableStore, dim: Dimension, model: Model = BOOKS) -> int:
-    """Largest id of ``dim`` that any stored entity or link row refers to,
-    including references that match no member."""
-    values = []
-    if dim in model.entity.references:
-        values.append(max_id(store.read(model.entity.name), dim.id_col))
+def referenced_max(store: TableStore, model: Model = BOOKS) -> dict[str, int]:
+    """Per dimension, the largest id any stored entity or link row refers to,
+    including references that match no member: one aggregate per child table."""
+    floors = {d.name: 0 for d in model.dimensions}
+    refs = model.entity.references
+    row = store.read(model.entity.name).agg(*[F.max(d.id_col) for d in refs]).first()
+    for d, value in zip(refs, row):
+        floors[d.name] = max(floors[d.name], int(value or 0))
     for br in model.bridges:
-        if br.dimension == dim:
-            values.append(max_id(store.read(br.name), dim.id_col))
-    return max(values, default=0)
+        value = store.read(br.name).agg(F.max(br.dimension.id_col)).first()[0]
+        floors[br.dimension.name] = max(floors[br.dimension.name], int(value or 0))
+    return floors
 
 
 def new_entities(eligible: DataFrame, stored: DataFrame, model: Model = BOOKS) -> DataFrame:
@@ -135,11 +137,11 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
 
     eligible = C.eligible(staged, list(model.bounded), model.max_units)
 
+    floors = referenced_max(store, model) if skip_referenced_ids else {}
     for dim in model.dimensions:
         if dim.name in wanted:
-            floor = referenced_max(store, dim, model) if skip_referenced_ids else 0
             result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col, floor, max_rows=rows)
+                eligible, store, dim, model.order_col, floors.get(dim.name, 0), max_rows=rows)
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity

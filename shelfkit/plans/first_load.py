@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfkit.operators import checks as C
 from shelfkit.operators import normalize as N
 from shelfkit.operators.keys import dense_number, first_seen
+from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
 from shelfkit.spec import AUTHOR, BOOK, BOOK_AUTHOR, CATEGORY, PUBLISHER, SUPPLIER, Dimension
 
@@ -42,9 +44,16 @@ def dim_category(spark: SparkSession, base: str) -> DataFrame:
     return _dimension(spark, base, CATEGORY)
 
 
-def book_table(spark: SparkSession, base: str) -> DataFrame:
-    """Book entity table: each SKU once from its first row, with dimension ids."""
+def book_table(spark: SparkSession, base: str, rejects_dir: str | None = None) -> DataFrame:
+    """Book entity table: each SKU once from its first row, with dimension ids.
+
+    Rows with a NULL SKU (``null_key``) and later rows of a repeated SKU
+    (``duplicate_key``) are written with their reason to a rejects table.
+    """
     staged = Catalog(spark, base).staged()
+    verdicts = C.primary_key(staged, [BOOK.key])
+    rejected = verdicts.where(F.col("status") == C.REJECTED).drop("status")
+    rejected.write.mode("append").parquet(rejects_dir or f"{work_dir(spark, 'book-rejects')}/rejected_rows")
     dims = {d.name: N.dimension(staged, d) for d in BOOK.references}
     books = N.entity(staged, BOOK, dims)
     return books.select(*[F.col(c) for c in [BOOK.key, *BOOK.carried]],
