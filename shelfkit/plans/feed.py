@@ -253,3 +253,91 @@ w AS (SELECT *, max(kafka_ts) OVER (PARTITION BY kafka_partition ORDER BY kafka_
 SELECT src_seq, kafka_partition, kafka_offset,
        (epoch_us(prior_max) - epoch_us(kafka_ts)) / 1e6 AS lateness_seconds
 FROM w WHERE epoch_us(prior_max) - epoch_us(kafka_ts) > 600000000"""
+
+
+def _conformed_sql(docs: str, keep: str) -> str:
+    """SQL conforming the documents of ``docs`` (columns ``_key``, ``d``, plus
+    ``keep``) to the staging columns: field names matched ignoring case with
+    the exact spelling first, wrapped numbers unwrapped, typed by the rules of
+    :mod:`shelfkit.functions.documents`."""
+    plain = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+    names = ", ".join(f"('{col}', '{name}', '{D.staging_types()[col]}')"
+                      for col, name in DOCUMENT_FIELDS.items())
+    cols = ", ".join(f"max(CASE WHEN col = '{c}' THEN {{v}} END) AS {c}" for c in DOCUMENT_FIELDS)
+    conv = {
+        "string": "CASE WHEN json_type(u) = 'VARCHAR' THEN json_extract_string(u, '$') END",
+        "double": f"""CASE WHEN json_type(u) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST(u AS VARCHAR) AS DOUBLE)
+                     WHEN json_type(u) = 'VARCHAR' AND regexp_matches(json_extract_string(u, '$'), {plain})
+                     THEN CAST(json_extract_string(u, '$') AS DOUBLE) END""",
+    }
+    return f"""
+cf_f(col, name, typ) AS (VALUES {names}),
+cf_k AS (SELECT _key, unnest(json_keys(d)) AS key, generate_subscripts(json_keys(d), 1) AS pos, d FROM {docs}),
+cf_m AS (SELECT k._key, f.col, f.typ, k.key, k.d,
+             row_number() OVER (PARTITION BY k._key, f.col ORDER BY (k.key = f.name) DESC, k.pos) AS rn
+      FROM cf_k k JOIN cf_f f ON lower(k.key) = lower(f.name)),
+cf_v AS (SELECT _key, col, typ, json_extract(d, '$."' || replace(key, '"', '\\"') || '"') AS raw FROM cf_m WHERE rn = 1),
+cf_w AS (SELECT _key, col, typ, raw,
+             coalesce(json_extract(raw, '$."$numberInt"'), json_extract(raw, '$."$numberLong"'),
+                      json_extract(raw, '$."$numberDouble"'), raw) AS u FROM cf_v),
+cf_t AS (SELECT _key, col, raw, CASE typ WHEN 'string' THEN ({conv["string"]})
+                                WHEN 'double' THEN CAST(({conv["double"]}) AS VARCHAR)
+                                ELSE CASE WHEN ({conv["double"]}) = floor(({conv["double"]}))
+                                               AND ({conv["double"]}) BETWEEN -2147483648 AND 2147483647
+                                          THEN CAST(CAST(({conv["double"]}) AS BIGINT) AS VARCHAR) END END AS val
+      FROM cf_w),
+cf_p AS (SELECT _key, {cols.format(v="val")} FROM cf_t GROUP BY _key),
+out AS (SELECT {keep}, {", ".join(
+        f"CAST(p.{c} AS {'DOUBLE' if D.staging_types()[c] == 'double' else 'INTEGER' if D.staging_types()[c] == 'int' else 'VARCHAR'}) AS {c}"
+        for c in DOCUMENT_FIELDS)}
+        FROM {docs} LEFT JOIN cf_p p ON {docs}._key = p._key)"""
+
+
+CONFORM_SCHEMA_SQL = f"""WITH {EVENTS_CTE},
+docs AS (SELECT src_seq AS _key, src_seq, doc_id, json_extract(ev, '$.fullDocument') AS d
+         FROM events WHERE well_formed AND op = 'insert' AND has_document),
+{_conformed_sql("docs", "docs.src_seq, docs.doc_id")}
+SELECT * FROM out"""
+
+SNAPSHOT_AS_INSERTS_SQL = f"""WITH
+docs AS (SELECT doc_id AS _key, doc_id, exported_at,
+                CASE WHEN json_valid(doc_json) THEN CAST(doc_json AS JSON) END AS d FROM catalog_export),
+{_conformed_sql("docs", "docs.doc_id, 'insert' AS op, docs.exported_at")}
+SELECT * FROM out"""
+
+CONFORM_REJECTS_SQL = f"""WITH {EVENTS_CTE},
+docs AS (SELECT src_seq AS _key, json_extract(ev, '$.fullDocument') AS d
+         FROM events WHERE well_formed AND op = 'insert' AND has_document),
+{_conformed_sql("docs", "docs._key")}
+SELECT f.col AS column_name,
+       count(t._key) FILTER (WHERE json_type(t.raw) <> 'NULL') AS present,
+       count(t._key) FILTER (WHERE json_type(t.raw) <> 'NULL' AND t.val IS NULL) AS uncastable
+FROM cf_f f LEFT JOIN cf_t t ON f.col = t.col GROUP BY f.col"""
+
+_CANDIDATES_SQL = f"""WITH {EVENTS_CTE},
+cand AS (
+  SELECT doc_id, 'export' AS origin, CAST(NULL AS BIGINT) AS src_seq, 0 AS rk,
+         CASE WHEN json_valid(doc_json) THEN CAST(doc_json AS JSON) END AS d FROM catalog_export
+  UNION ALL
+  SELECT doc_id, 'feed', src_seq, 1, json_extract(ev, '$.fullDocument')
+  FROM events WHERE well_formed AND op = 'insert' AND has_document),
+docs AS (SELECT doc_id || '|' || coalesce(CAST(src_seq AS VARCHAR), '-') AS _key, * FROM cand),
+{_conformed_sql("docs", "docs.doc_id, docs.origin, docs.src_seq, docs.rk")}
+"""
+
+SNAPSHOT_THEN_CHANGES_SQL = f"""{_CANDIDATES_SQL}
+SELECT doc_id, origin, src_seq, sku FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY rk, src_seq) AS rn FROM out) x
+WHERE rn = 1"""
+
+FULL_DOCUMENT_LOOKUP_SQL = f"""WITH {EVENTS_CTE},
+upd AS (SELECT e.src_seq, e.doc_id,
+               CASE WHEN json_type(e.ev, '$.fullDocument') = 'OBJECT' THEN 'event'
+                    WHEN x.doc_id IS NOT NULL THEN 'export' END AS document_source,
+               CASE WHEN json_type(e.ev, '$.fullDocument') = 'OBJECT' THEN json_extract(e.ev, '$.fullDocument')
+                    WHEN x.doc_id IS NOT NULL AND json_valid(x.doc_json) THEN CAST(x.doc_json AS JSON) END AS d
+        FROM events e LEFT JOIN catalog_export x ON e.doc_id = x.doc_id
+        WHERE e.well_formed AND e.op = 'update'),
+docs AS (SELECT src_seq AS _key, * FROM upd),
+{_conformed_sql("docs", "docs.src_seq, docs.doc_id, docs.document_source")}
+SELECT src_seq, doc_id, document_source, sku FROM out"""
