@@ -341,3 +341,10 @@ upd AS (SELECT e.src_seq, e.doc_id,
 docs AS (SELECT src_seq AS _key, * FROM upd),
 {_conformed_sql("docs", "docs.src_seq, docs.doc_id, docs.document_source")}
 SELECT src_seq, doc_id, document_source, sku FROM out"""
+
+SOURCE_DELETES_PENDING_SQL = f"""{_CANDIDATES_SQL},
+del AS (SELECT doc_id, min(kafka_ts) AS deleted_at FROM events WHERE well_formed AND op = 'delete'
+        GROUP BY doc_id),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY rk, src_seq) AS rn
+                          FROM out) x WHERE rn = 1)
+SELECT del.doc_id, firsts.sku, del.deleted_at FROM del JOIN firsts ON del.doc_id = firsts.doc_id"""
