@@ -41,6 +41,18 @@ def first_seen(df: DataFrame, col: str, order_col: str = "src_seq",
     return df.groupBy(col).agg(*aggs)
 
 
+def first_seen_many(df: DataFrame, cols: list[str], order_col: str = "src_seq") -> DataFrame:
+    """First appearance of the values of several columns in one pass:
+    ``(_column, _value, first_seq)``.
+
+    The columns are unpivoted with ``stack`` and aggregated together, so the
+    input is scanned and shuffled once for all of them.
+    """
+    pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
+    long_form = df.select(order_col, F.expr(f"stack({len(cols)}, {pairs}) as (_column, _value)"))
+    return long_form.groupBy("_column", "_value").agg(F.min(order_col).alias("first_seq"))
+
+
 def dense_number(df: DataFrame, order_col: str, id_col: str, offset: int = 0,
                  rows_per_bucket: int = ROWS_PER_BUCKET, known_max: int | None = None) -> DataFrame:
     """Add ``id_col`` = offset + 1..N in increasing ``order_col`` (values unique).

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfkit.operators import checks as C
-from shelfkit.operators.keys import anti_join, dense_number, first_rows, first_seen, lookup
+from shelfkit.operators.keys import (anti_join, dense_number, first_rows, first_seen, first_seen_many,
+                                     lookup)
+from shelfkit.session import materialize
 from shelfkit.sources.targets import REJECTS_TABLE, TableStore
 from shelfkit.spec import BOOKS, Dimension, Model
 
@@ -32,12 +34,15 @@ def max_id(stored: DataFrame, id_col: str) -> int:
 
 
 def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
-                order_col: str = "src_seq", floor: int = 0, max_rows: int | None = None) -> DataFrame:
+                order_col: str = "src_seq", floor: int = 0, max_rows: int | None = None,
+                members: DataFrame | None = None) -> DataFrame:
     """Distinct values of the dimension's column that no stored member has
     (exact, NULL-safe), numbered after the stored maximum (or ``floor`` when
     larger) by first appearance.  ``max_rows``, when known, bounds the
-    number of members (e.g. the input's row count)."""
-    members = first_seen(eligible, dim.source, order_col)
+    number of members (e.g. the input's row count).  ``members`` may pass the
+    column's first appearances computed beforehand."""
+    if members is None:
+        members = first_seen(eligible, dim.source, order_col)
     fresh = anti_join(members, stored, [(dim.source, dim.name_col)])
     start = max(max_id(stored, dim.id_col), floor)
     numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start, known_max=max_rows)
@@ -46,9 +51,10 @@ def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
 
 def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
                      order_col: str = "src_seq", floor: int = 0,
-                     max_rows: int | None = None) -> tuple[int, DataFrame]:
+                     max_rows: int | None = None,
+                     members: DataFrame | None = None) -> tuple[int, DataFrame]:
     """Append the new members of one dimension found in ``rows``; stored ids stay."""
-    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows)
+    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows, members)
     return store.append(dim.name, fresh)
 
 
@@ -68,10 +74,11 @@ def referenced_max(store: TableStore, model: Model = BOOKS) -> dict[str, int]:
 
 def new_entities(eligible: DataFrame, stored: DataFrame, model: Model = BOOKS) -> DataFrame:
     """One row per key the entity table lacks, taken from the key's first
-    eligible row (first write wins; later values are ignored)."""
+    eligible row (first write wins; later values are ignored).  Rows of known
+    keys are dropped first, so an incremental run only shuffles new keys."""
     key = model.entity.key
-    winners = first_rows(eligible, key, model.order_col)
-    return anti_join(winners, stored, [(key, key)])
+    unknown = anti_join(eligible.where(F.col(key).isNotNull()), stored, [(key, key)])
+    return first_rows(unknown, key, model.order_col)
 
 
 def resolve_references(rows: DataFrame, dims: dict[str, DataFrame], model: Model = BOOKS) -> DataFrame:
@@ -138,10 +145,15 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
     eligible = C.eligible(staged, list(model.bounded), model.max_units)
 
     floors = referenced_max(store, model) if skip_referenced_ids else {}
-    for dim in model.dimensions:
-        if dim.name in wanted:
+    dims = [d for d in model.dimensions if d.name in wanted]
+    if dims:
+        seen = materialize(first_seen_many(eligible, [d.source for d in dims], model.order_col))
+        for dim in dims:
+            members = seen.where(F.col("_column") == dim.source).select(
+                F.col("_value").alias(dim.source), "first_seq")
             result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col, floors.get(dim.name, 0), max_rows=rows)
+                eligible, store, dim, model.order_col, floors.get(dim.name, 0), max_rows=rows,
+                members=members)
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity
