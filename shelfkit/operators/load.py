@@ -1,11 +1,12 @@
 """Incremental loads: append only what the targets do not hold yet.
 
-Rules kept from the catalog loader: names compare exactly with NULL matching
-NULL; the first write of a key wins and is never updated; a known book still
-gains links to new authors.  Changed on purpose: stored ids are kept and new
-members continue after the stored maximum; repeated keys within a run are
-resolved by the smallest sequence number instead of failing the insert; an
-error stops the run before dependent tables are written.
+Rules: names compare exactly with NULL matching NULL; the first write of a
+key wins and is never updated; a known book still gains links to new
+authors; stored ids are kept and new members continue after the stored
+maximum; repeated keys within a run are resolved by the smallest sequence
+number (the others go to the rejects table); an error stops the run before
+dependent tables are written, and a rerun converges because every append is
+insert-if-absent.
 """
 
 from __future__ import annotations
