@@ -102,3 +102,55 @@ SELECT b.sku, b.sale_price AS stored_price, l.latest_price, l.latest_seq
 FROM stored_book b JOIN l ON b.sku = l.sku
 WHERE l.latest_price IS NOT NULL AND (b.sale_price IS NULL OR b.sale_price <> l.latest_price)
 """
+
+
+# Stored dimensions and the stored table that refers to each: (dimension, id, name, referring table).
+_STORED_REFERRERS = [
+    ("author", "author_id", "author_name", "stored_book_author"),
+    ("publisher", "publisher_id", "publisher_name", "stored_book"),
+    ("supplier", "supplier_id", "supplier_name", "stored_book"),
+    ("category", "category_id", "category_name", "stored_book"),
+]
+
+
+def dimension_merge_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Plan the cleanup of near-duplicate stored members: each member whose
+    folded name (NFC, trimmed, single spaces, lower case) equals another
+    member's, the canonical member it would merge into (smallest id of the
+    group), and how many stored rows refer to it and would be re-pointed.
+
+    Folding runs on the distinct stored names only; reference counts are one
+    combining aggregate per referring table.
+    """
+    cat = Catalog(spark, base)
+    parts = []
+    for dim, id_col, name_col, referrer in _STORED_REFERRERS:
+        members = (cat.table(f"stored_{dim}").where(F.col(name_col).isNotNull())
+                   .select(F.col(id_col).alias("member_id"), F.col(name_col).alias("member_name"))
+                   .withColumn("folded", fold_name("member_name")))
+        groups = members.groupBy("folded").agg(
+            F.min("member_id").alias("canonical_id"),
+            F.min_by("member_name", "member_id").alias("canonical_name"),
+            F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+        refs = cat.table(referrer).groupBy(id_col).agg(F.count(F.lit(1)).alias("referring_rows"))
+        merges = (members.join(groups, "folded").where(F.col("member_id") != F.col("canonical_id"))
+                  .join(refs, F.col("member_id") == refs[id_col], "left"))
+        parts.append(merges.select(
+            F.lit(dim).alias("dimension"), F.col("member_id").cast("long"), "member_name", "folded",
+            F.col("canonical_id").cast("long"), "canonical_name",
+            F.coalesce("referring_rows", F.lit(0)).cast("long").alias("referring_rows")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+DIMENSION_MERGE_PLAN_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH m AS (SELECT {i} AS member_id, {n} AS member_name,
+                    lower(regexp_replace(trim(nfc_normalize({n})), '\\s+', ' ', 'g')) AS folded
+             FROM stored_{d} WHERE {n} IS NOT NULL),
+  g AS (SELECT folded, min(member_id) AS canonical_id, arg_min(member_name, member_id) AS canonical_name
+        FROM m GROUP BY folded HAVING count(*) >= 2),
+  r AS (SELECT {i} AS rid, count(*) AS c FROM {ref} GROUP BY {i})
+  SELECT '{d}' AS dimension, m.member_id, m.member_name, m.folded, g.canonical_id, g.canonical_name,
+         coalesce(r.c, 0) AS referring_rows
+  FROM m JOIN g ON m.folded = g.folded LEFT JOIN r ON m.member_id = r.rid
+  WHERE m.member_id <> g.canonical_id) x""" for d, i, n, ref in _STORED_REFERRERS)
