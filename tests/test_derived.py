@@ -2,6 +2,7 @@
 
 import collections
 import math
+import unicodedata
 
 import duckdb
 import regex
@@ -115,3 +116,32 @@ def test_classifier_held_out_accuracy_on_topical_texts(spark):
     pred = NB.predict(model, test, "sku", ["title", "description"]).join(test.select("sku", "category"), "sku")
     accuracy = pred.where(F.col("label") == F.col("category")).count() / test.count()
     assert accuracy >= 0.95
+
+
+def fold(name):
+    return " ".join(unicodedata.normalize("NFC", name).split()).lower()
+
+
+def test_author_resolution_matches_brute_force(spark, data_root):
+    base = folder(data_root, "odd")
+    con = duckdb.connect()
+    staged = dict(con.execute(f"SELECT author, count(*) FROM '{base}/staged_books.parquet' "
+                              "WHERE author IS NOT NULL GROUP BY author").fetchall())
+    stored = dict(con.execute(f"SELECT author_name, min(author_id) FROM '{base}/stored_author.parquet' "
+                              "WHERE author_name IS NOT NULL GROUP BY author_name").fetchall())
+    groups = collections.defaultdict(list)
+    for spelling in set(staged) | set(stored):
+        groups[fold(spelling)].append(spelling)
+    want = {}
+    for folded, spellings in groups.items():
+        ids = [(stored[s], s) for s in spellings if s in stored]
+        if ids:
+            canonical_id, canonical = min(ids)
+        else:
+            canonical_id = None
+            canonical = min((s for s in spellings if s in staged), key=lambda s: (-staged[s], s))
+        for s in spellings:
+            source = "both" if s in staged and s in stored else "staged" if s in staged else "stored"
+            want[s] = (s, source, staged.get(s, 0), folded, canonical_id, canonical, len(spellings))
+    got = {r[0]: tuple(r) for r in derived.author_name_resolution(spark, base).collect()}
+    assert got == want
