@@ -80,19 +80,28 @@ def length_violations(df: DataFrame, columns: list[str] | None = None,
 
 def quarantine(df: DataFrame, key: str = "sku", order_col: str = "src_seq",
                columns: list[str] | None = None, max_units: int = MAX_UNITS) -> DataFrame:
-    """Validate each staged row once, one reason per rejected row.
+    """Validate each staged row once: ``(order_col, key, status, reason)``.
 
     Precedence: ``too_long`` (a bounded string over the limit), then
     ``null_key``, then ``duplicate_key`` (a smaller order value holds the same
-    key among rows that passed the first two checks).
+    key among rows that passed the first two checks).  The verdicts are
+    computed on a narrow projection, so the wide rows are never shuffled;
+    :func:`rejected_rows` attaches them for the rows that need them.
     """
-    flagged = df.withColumn("_too_long", too_long(columns, max_units))
-    rest = flagged.where(~F.col("_too_long"))
+    flagged = df.select(order_col, key, too_long(columns, max_units).alias("_too_long"))
+    rest = flagged.where(~F.col("_too_long")).select(order_col, key)
     checked = primary_key(rest, [key], order_col)
-    long_rows = (flagged.where(F.col("_too_long"))
+    long_rows = (flagged.where(F.col("_too_long")).select(order_col, key)
                  .withColumn("reason", F.lit("too_long"))
                  .withColumn("status", F.lit(REJECTED)))
-    return checked.unionByName(long_rows).drop("_too_long")
+    return checked.unionByName(long_rows)
+
+
+def rejected_rows(df: DataFrame, verdicts: DataFrame, order_col: str = "src_seq") -> DataFrame:
+    """The full input rows of the rejected verdicts, with their reason."""
+    rejected = verdicts.where(F.col("status") == REJECTED).select(
+        F.col(order_col).alias("_rejected"), "reason")
+    return df.join(rejected, df[order_col] == rejected["_rejected"]).drop("_rejected")
 
 
 def eligible(df: DataFrame, columns: list[str] | None = None, max_units: int = MAX_UNITS) -> DataFrame:
@@ -114,4 +123,4 @@ def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col
 
 
 __all__ = ["primary_key", "foreign_key", "too_long", "length_violations", "quarantine",
-           "eligible", "duplicate_count", "orphan_count", "null_safe_on"]
+           "rejected_rows", "eligible", "duplicate_count", "orphan_count", "null_safe_on"]

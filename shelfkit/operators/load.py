@@ -138,7 +138,7 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
                             columns=list(model.bounded), max_units=model.max_units)
     store.declare(REJECTS_TABLE, T.StructType(
         list(model.staging.fields) + [T.StructField("reason", T.StringType())]))
-    rejected = verdicts.where(F.col("status") == C.REJECTED)
+    rejected = C.rejected_rows(staged, verdicts, model.order_col)
     stored_rejects = store.read(REJECTS_TABLE)
     store.append(REJECTS_TABLE, anti_join(rejected, stored_rejects, [
         (model.order_col, model.order_col), ("reason", "reason")]))

@@ -51,8 +51,8 @@ def book_table(spark: SparkSession, base: str, rejects_dir: str | None = None) -
     (``duplicate_key``) are written with their reason to a rejects table.
     """
     staged = Catalog(spark, base).staged()
-    verdicts = C.primary_key(staged, [BOOK.key])
-    rejected = verdicts.where(F.col("status") == C.REJECTED).drop("status")
+    verdicts = C.primary_key(staged.select("src_seq", BOOK.key), [BOOK.key])
+    rejected = C.rejected_rows(staged, verdicts)
     rejected.write.mode("append").parquet(rejects_dir or f"{work_dir(spark, 'book-rejects')}/rejected_rows")
     dims = {d.name: N.dimension(staged, d) for d in BOOK.references}
     books = N.entity(staged, BOOK, dims)

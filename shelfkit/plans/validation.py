@@ -68,8 +68,7 @@ def staging_quarantine(spark: SparkSession, base: str, out_dir: str | None = Non
     staged = Catalog(spark, base).staged()
     verdicts = C.quarantine(staged)
     out_dir = out_dir or work_dir(spark, "quarantine")
-    rejected = verdicts.where(F.col("status") == C.REJECTED)
-    rejected.write.mode("append").parquet(f"{out_dir}/rejected_rows")
+    C.rejected_rows(staged, verdicts).write.mode("append").parquet(f"{out_dir}/rejected_rows")
     return verdicts.select("src_seq", "status", "reason")
 
 
