@@ -36,16 +36,17 @@ def max_id(stored: DataFrame, id_col: str) -> int:
 
 def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
                 order_col: str = "src_seq", floor: int = 0, max_rows: int | None = None,
-                members: DataFrame | None = None) -> DataFrame:
+                members: DataFrame | None = None, start: int | None = None) -> DataFrame:
     """Distinct values of the dimension's column that no stored member has
     (exact, NULL-safe), numbered after the stored maximum (or ``floor`` when
     larger) by first appearance.  ``max_rows``, when known, bounds the
     number of members (e.g. the input's row count).  ``members`` may pass the
-    column's first appearances computed beforehand."""
+    column's first appearances computed beforehand, and ``start`` the id to
+    number after when the caller has read it already."""
     if members is None:
         members = first_seen(eligible, dim.source, order_col)
     fresh = anti_join(members, stored, [(dim.source, dim.name_col)])
-    start = max(max_id(stored, dim.id_col), floor)
+    start = max(max_id(stored, dim.id_col) if start is None else start, floor)
     numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start, known_max=max_rows)
     return numbered.select(F.col(dim.id_col), F.col(dim.source).alias(dim.name_col), "first_seq")
 
@@ -53,24 +54,31 @@ def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
 def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
                      order_col: str = "src_seq", floor: int = 0,
                      max_rows: int | None = None,
-                     members: DataFrame | None = None) -> tuple[int, DataFrame]:
+                     members: DataFrame | None = None,
+                     start: int | None = None) -> tuple[int, DataFrame]:
     """Append the new members of one dimension found in ``rows``; stored ids stay."""
-    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows, members)
+    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows, members, start)
     return store.append(dim.name, fresh)
 
 
-def referenced_max(store: TableStore, model: Model = BOOKS) -> dict[str, int]:
-    """Per dimension, the largest id any stored entity or link row refers to,
-    including references that match no member: one aggregate per child table."""
-    floors = {d.name: 0 for d in model.dimensions}
-    refs = model.entity.references
-    row = store.read(model.entity.name).agg(*[F.max(d.id_col) for d in refs]).first()
-    for d, value in zip(refs, row):
-        floors[d.name] = max(floors[d.name], int(value or 0))
-    for br in model.bridges:
-        value = store.read(br.name).agg(F.max(br.dimension.id_col)).first()[0]
-        floors[br.dimension.name] = max(floors[br.dimension.name], int(value or 0))
-    return floors
+def id_maxima(store: TableStore, model: Model = BOOKS, references: bool = False) -> dict[str, int]:
+    """Per dimension, the largest stored id (and, with ``references``, the
+    largest id any stored book or link refers to), all read in one job."""
+    parts = [store.read(d.name).select(F.lit(d.name).alias("_dim"), F.col(d.id_col).alias("_id"))
+             for d in model.dimensions]
+    if references:
+        ent = store.read(model.entity.name)
+        parts += [ent.select(F.lit(d.name).alias("_dim"), F.col(d.id_col).alias("_id"))
+                  for d in model.entity.references]
+        parts += [store.read(br.name).select(F.lit(br.dimension.name).alias("_dim"),
+                                             F.col(br.dimension.id_col).alias("_id"))
+                  for br in model.bridges]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["_dim"]: int(r["_max"] or 0)
+             for r in union.groupBy("_dim").agg(F.max("_id").alias("_max")).collect()}
+    return {d.name: found.get(d.name, 0) for d in model.dimensions}
 
 
 def new_entities(eligible: DataFrame, stored: DataFrame, model: Model = BOOKS) -> DataFrame:
@@ -145,16 +153,16 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
 
     eligible = C.eligible(staged, list(model.bounded), model.max_units)
 
-    floors = referenced_max(store, model) if skip_referenced_ids else {}
     dims = [d for d in model.dimensions if d.name in wanted]
     if dims:
+        starts = id_maxima(store, model, references=skip_referenced_ids)
         seen = materialize(first_seen_many(eligible, [d.source for d in dims], model.order_col))
         for dim in dims:
             members = seen.where(F.col("_column") == dim.source).select(
                 F.col("_value").alias(dim.source), "first_seq")
             result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col, floors.get(dim.name, 0), max_rows=rows,
-                members=members)
+                eligible, store, dim, model.order_col, max_rows=rows, members=members,
+                start=starts[dim.name])
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity
