@@ -12,7 +12,7 @@ from shelfkit.functions.text import is_blank
 from shelfkit.operators import checks as C
 from shelfkit.operators.keys import anti_join, lookup
 from shelfkit.session import work_dir
-from shelfkit.sources.tables import Catalog, scan_in_ranges
+from shelfkit.sources.tables import Catalog
 from shelfkit.plans.sql_text import TOO_LONG_SQL, utf16_units_sql
 from shelfkit.spec import BOUNDED_COLUMNS, STAGING_SCHEMA
 
@@ -119,14 +119,18 @@ def anti_join_composite(spark: SparkSession, base: str) -> DataFrame:
                      [("sku", "sku"), ("author_id", "author_id")])
 
 
-def staging_scan(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
-    """The whole staging table with its declared schema, read in parallel
-    ranges of the sequence number.  An empty table yields an empty result."""
+def staging_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The whole staging table with its declared schema (nothing inferred).
+
+    A Parquet scan is already split into parallel ranges of the files, so no
+    shuffle is added; a staging table in a database is read with
+    :func:`shelfkit.sources.tables.read_jdbc` in ranges of ``src_seq`` instead.
+    An empty table yields an empty result and the load stops there.
+    """
     staged = Catalog(spark, base).staged()
     if staged.isEmpty():
         return spark.createDataFrame([], STAGING_SCHEMA)
-    parts = partitions or spark.sparkContext.defaultParallelism
-    return scan_in_ranges(staged, "src_seq", parts)
+    return staged
 
 
 TARGET_KEY_COLUMNS = {

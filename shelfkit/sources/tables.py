@@ -87,13 +87,3 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
-
-
-def scan_in_ranges(df: DataFrame, order_col: str, partitions: int) -> DataFrame:
-    """Spread a scan over ``partitions`` contiguous ranges of ``order_col``.
-
-    This is the DataFrame form of a JDBC range-partitioned extract: each task
-    owns one range of the sequence number, so the extract is parallel and
-    each range can be retried on its own.
-    """
-    return df.repartitionByRange(partitions, F.col(order_col))

@@ -2,6 +2,8 @@
 
 import pytest
 
+from shelfkit.operators import checks as C
+from shelfkit.operators.keys import first_rows
 from shelfkit.plans import feed, first_load, quality, reports, validation
 from tests.conftest import folder
 
@@ -35,3 +37,15 @@ def test_target_scan_reads_key_column_only(spark, data_root):
 def test_top_k_is_limited_before_the_shuffle(spark, data_root):
     plan = physical(reports.top_discounts(spark, folder(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_key_is_not_windowed(spark):
+    # One made-up SKU holds a third of the rows.
+    rows = [(i, "HOT" if i % 3 == 0 else f"K{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "src_seq long, sku string")
+    winners = first_rows(df, "sku")
+    verdicts = C.primary_key(df, ["sku"])
+    for plan in (physical(winners), physical(verdicts)):
+        assert "Window" not in plan
+    assert winners.where("sku = 'HOT'").collect()[0]["src_seq"] == 0
+    assert verdicts.where("status = 'accepted'").count() == 2001
