@@ -1,0 +1 @@
+"""Column expressions: document decoding, string measures, name folding."""

@@ -1,0 +1 @@
+"""Building blocks over DataFrames: keys, checks, normalization, loads, change capture."""

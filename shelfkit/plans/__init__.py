@@ -1,0 +1 @@
+"""The jobs: each takes (spark, folder of Parquet tables) and returns a DataFrame."""

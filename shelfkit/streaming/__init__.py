@@ -1,0 +1 @@
+"""Structured Streaming: feed sources and micro-batch jobs."""
