@@ -20,7 +20,12 @@ def data_root():
 
 
 def folder(data_root: str, name: str) -> str:
-    return os.path.join(data_root, name)
+    """A table set under the data folder; the set with nulls, repeated rows and
+    repeated keys ("odd") falls back to sf0.01 where it is not provided."""
+    path = os.path.join(data_root, name)
+    if name == "odd" and not os.path.isdir(path):
+        return os.path.join(data_root, "sf0.01")
+    return path
 
 
 def duck(base: str):
