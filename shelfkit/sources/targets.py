@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,11 +103,19 @@ class TableStore:
         conform_to(df, self.schema(table)).write.mode("overwrite").parquet(f"{self.path(table)}/seed")
 
     def append(self, table: str, rows: DataFrame) -> tuple[int, DataFrame]:
-        """Append ``rows`` by column name; returns the count and the appended rows."""
-        part = f"{self.path(table)}/append-{uuid.uuid4().hex}"
-        conform_to(rows, self.schema(table)).write.mode("errorifexists").parquet(part)
+        """Append ``rows`` by column name; returns the count and the appended rows.
+
+        The rows are counted by the write job itself (an observed metric), so
+        no second pass over the data is needed.
+        """
+        tag = uuid.uuid4().hex
+        part = f"{self.path(table)}/append-{tag}"
+        observed = Observation(f"append_{tag}")
+        (conform_to(rows, self.schema(table)).observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(part))
         added = self._read_path(part, table)
-        n = added.count()
+        n = observed.get.get("rows")
+        n = added.count() if n is None else int(n)
         if n == 0:
             fs, path = self._fs_path(part)
             fs.delete(path, True)
