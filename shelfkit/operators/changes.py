@@ -130,17 +130,23 @@ def with_snapshot(export: DataFrame, decoded: DataFrame) -> DataFrame:
 def attach_documents(decoded: DataFrame, export: DataFrame, ops: tuple[str, ...] = ("update",)
                      ) -> DataFrame:
     """Give each event of ``ops`` a full document: its own ``fullDocument`` when
-    it is an object, else the exported document of the same id."""
+    it is an object, else the exported document of the same id.
+
+    Only events without a document of their own are joined with the export,
+    so the (often hot) documents that carry one never go through that join.
+    """
     events = filter_operations(decoded, ops)
+    own = (events.where(F.col("has_document"))
+           .withColumn("document_source", F.lit("event"))
+           .withColumn("full_document", F.col("document")))
     exp = export.select(F.col("doc_id").alias("_exp_id"), F.col("doc_json").alias("_exp_json"))
-    joined = events.join(exp, events["doc_id"] == exp["_exp_id"], "left")
-    source = (F.when(F.col("has_document"), F.lit("event"))
-              .when(F.col("_exp_id").isNotNull(), F.lit("export")))
-    doc = F.when(F.col("has_document"), F.col("document")).when(
-        F.col("_exp_id").isNotNull(), D.parse_json(F.col("_exp_json")))
-    return (joined.withColumn("document_source", source)
-            .withColumn("full_document", doc)
-            .drop("_exp_id", "_exp_json"))
+    missing = events.where(~F.col("has_document"))
+    looked_up = (missing.join(exp, missing["doc_id"] == exp["_exp_id"], "left")
+                 .withColumn("document_source", F.when(F.col("_exp_id").isNotNull(), F.lit("export")))
+                 .withColumn("full_document", F.when(F.col("_exp_id").isNotNull(),
+                                                     D.parse_json(F.col("_exp_json"))))
+                 .drop("_exp_id", "_exp_json"))
+    return own.unionByName(looked_up)
 
 
 def _changes(updates: DataFrame, desc: Column) -> DataFrame:
