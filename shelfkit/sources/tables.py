@@ -87,3 +87,18 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
+
+
+def read_export_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """A collection export written as JSON lines (one document per line) as
+    ``(doc_id, doc_json, exported_at)``.
+
+    Lines are read as text, so documents keep their exact JSON for the same
+    conforming rules as the change feed; ``doc_id`` is ``_id.$oid`` and
+    ``exported_at`` the export file's modification time.
+    """
+    lines = (spark.read.text(path).select(F.col("value").alias("doc_json"),
+                                          F.col("_metadata.file_modification_time").alias("exported_at"))
+             .where(F.length(F.trim("doc_json")) > 0))
+    oid = F.try_variant_get(F.try_parse_json(F.col("doc_json")), "$._id['$oid']", "string")
+    return lines.select(oid.alias("doc_id"), "doc_json", "exported_at")
