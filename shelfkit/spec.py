@@ -167,3 +167,42 @@ BOOKS = Model(
     entity=BOOK,
     bridges=(BOOK_AUTHOR,),
 )
+
+
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INT", "double": "FLOAT"}
+
+
+def create_table_sql(model: Model, table: str, bounded_type: str = "NVARCHAR({n})",
+                     text_type: str = "NVARCHAR(MAX)") -> str:
+    """``CREATE TABLE`` for a target in a database, created before the first load.
+
+    Bounded strings get ``bounded_type`` with the model's limit, the unbounded
+    description ``text_type``; key columns are NOT NULL and form the primary
+    key, and foreign keys point at the dimensions and the entity.
+    """
+    schema = model.schema_of(table)
+    bounded = bounded_type.format(n=model.max_units)
+    if table == model.entity.name:
+        keys = [model.entity.key]
+        refs = [(d.id_col, d.name, d.id_col) for d in model.entity.references]
+    elif any(b.name == table for b in model.bridges):
+        br = next(b for b in model.bridges if b.name == table)
+        keys = [br.entity.key, br.dimension.id_col]
+        refs = [(br.entity.key, br.entity.name, br.entity.key),
+                (br.dimension.id_col, br.dimension.name, br.dimension.id_col)]
+    else:
+        dim = model.dimension(table)
+        keys, refs = [dim.id_col], []
+    is_dimension = table in [d.name for d in model.dimensions]
+    lines = []
+    for f in schema.fields:
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            limited = is_dimension or f.name in keys or f.name in model.bounded
+            sql_type = bounded if limited else text_type
+        else:
+            sql_type = _SQL_TYPES[kind]
+        lines.append(f"  {f.name} {sql_type}{' NOT NULL' if f.name in keys else ''}")
+    lines.append(f"  PRIMARY KEY ({', '.join(keys)})")
+    lines += [f"  FOREIGN KEY ({col}) REFERENCES {parent} ({parent_col})" for col, parent, parent_col in refs]
+    return f"CREATE TABLE {table} (\n" + ",\n".join(lines) + "\n)"
