@@ -348,3 +348,33 @@ del AS (SELECT doc_id, min(kafka_ts) AS deleted_at FROM events WHERE well_formed
 firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY rk, src_seq) AS rn
                           FROM out) x WHERE rn = 1)
 SELECT del.doc_id, firsts.sku, del.deleted_at FROM del JOIN firsts ON del.doc_id = firsts.doc_id"""
+
+
+def capture_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of message time, how long well-formed events took from the
+    change at the source (``clusterTime``) to the topic (``kafka_ts``): a
+    monitor of capture latency.  Events without a cluster time are left out.
+    """
+    d = CH.well_formed(CH.decode(Catalog(spark, base).feed())).where(F.col("cluster_time").isNotNull())
+    lag_us = F.unix_micros("kafka_ts") - F.unix_micros("cluster_time")
+    per_hour = d.select(F.window("kafka_ts", "1 hour")["start"].alias("window_start"), lag_us.alias("lag_us"))
+    agg = per_hour.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("lag_us").alias("_sum"),
+        F.min("lag_us").alias("_min"), F.max("lag_us").alias("_max"))
+    return agg.select("window_start", "messages",
+                      (F.col("_sum") / F.col("messages") / F.lit(1e6)).alias("avg_lag_seconds"),
+                      (F.col("_min") / F.lit(1e6)).alias("min_lag_seconds"),
+                      (F.col("_max") / F.lit(1e6)).alias("max_lag_seconds"))
+
+
+CAPTURE_LAG_SQL = f"""WITH {EVENTS_CTE},
+l AS (SELECT date_trunc('hour', kafka_ts) AS window_start,
+             epoch_us(kafka_ts) - epoch_us(to_timestamp(CAST(json_extract(ev, '$.clusterTime."$timestamp".t')
+                                                              AS BIGINT))) AS lag_us
+      FROM events WHERE well_formed
+        AND json_extract(ev, '$.clusterTime."$timestamp".t') IS NOT NULL
+        AND json_type(ev, '$.clusterTime."$timestamp".t') <> 'NULL')
+SELECT window_start, count(*) AS messages,
+       CAST(sum(lag_us) AS DOUBLE) / count(*) / 1e6 AS avg_lag_seconds,
+       min(lag_us) / 1e6 AS min_lag_seconds, max(lag_us) / 1e6 AS max_lag_seconds
+FROM l GROUP BY window_start"""
