@@ -16,9 +16,10 @@ from shelfkit.operators import checks as C
 from shelfkit.operators.keys import first_rows
 from shelfkit.operators.load import load, new_members
 from shelfkit.plans.sql_text import ELIGIBLE_SQL
+from shelfkit.plans.validation import STAGING_QUARANTINE_SQL
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
-from shelfkit.sources.targets import TableStore
+from shelfkit.sources.targets import REJECTS_TABLE, TableStore
 from shelfkit.spec import BOOKS, Model
 
 
@@ -192,3 +193,18 @@ WHERE w.rn = 1
 """
 
 
+
+
+def load_rejects_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows an incremental load wrote to its rejects table, per reason: a
+    monitor of a landing's quality (over-long strings, missing and repeated keys)."""
+    store = seeded_store(spark, base, "rejects")
+    load(Catalog(spark, base).staged(), store)
+    rejects = store.read(REJECTS_TABLE)
+    return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+LOAD_REJECTS_REPORT_SQL = f"""
+WITH v AS ({STAGING_QUARANTINE_SQL})
+SELECT reason, count(*) AS rows FROM v WHERE status = 'rejected' GROUP BY reason
+"""
