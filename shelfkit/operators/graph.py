@@ -1,11 +1,11 @@
-"""Connected components over a bipartite graph, by iterative minimum labels.
-
-Nodes (e.g. authors) are linked through hubs (e.g. books).  Instead of
-emitting every pair of nodes sharing a hub, each round sends the smallest
-node label to the hubs and back (two combining aggregates), then follows
-labels one more hop ("pointer jumping") so long chains converge in fewer
-rounds.  Each round's labels are checkpointed to cut lineage, and the loop
-stops when no label changes.
+"""Connected components by alternating star contractions.
+
+Links are held as ``(high, low)`` pairs.  Each round first hangs every node's
+larger neighbours on its smallest neighbour, then hangs a node and its smaller
+neighbours on the smallest of them.  Both steps keep the components and never
+add links.  Paths shrink by a factor each round, so the number of rounds grows
+with the logarithm of the longest chain.  At the end every component is a star
+around its smallest node.
 """
 
 from __future__ import annotations
@@ -13,36 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkit.session import materialize
+from shelfkit.session import Workspace
 
-MAX_ROUNDS = 200
 
+def _contract(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near")))
+    lowest = both.groupBy("node").agg(F.min("near").alias("least")).select(
+        "node", F.least("node", "least").alias("least"))
+    wide = both.where(F.col("near") > F.col("node")).join(lowest, "node").select(
+        F.col("near").alias("high"), F.col("least").alias("low")).distinct()
+    root = wide.groupBy("high").agg(F.min("low").alias("root"))
+    return (wide.join(root, "high").select(F.col("low").alias("high"), F.col("root").alias("low"))
+            .where(F.col("high") != F.col("low"))
+            .unionByName(root.select("high", F.col("root").alias("low"))).distinct())
 
-def min_label_components(edges: DataFrame, node: str, hub: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, label)`` where ``label`` is the smallest node of its component.
 
-    ``edges`` holds ``(node, hub)`` pairs; a node with a hub of its own is a
-    component of one.  Node values order by Spark's comparison (code points
-    for strings).
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, label)`` for every node of a link, ``label`` being the smallest
+    node of its component.
+
+    Rows with NULL at either end are ignored; a node linked only to itself is a
+    component of one.  Node values order by Spark's comparison (code points for
+    strings).
     """
-    links = materialize(edges.select(node, hub).distinct())
-    labels = materialize(links.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        hub_min = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hub_label"))
-        offer = links.join(hub_min, hub).groupBy(node).agg(F.min("hub_label").alias("offer"))
-        stepped = labels.join(offer, node, "left").select(
-            node, F.least("label", F.coalesce("offer", "label")).alias("label"))
-        target = stepped.select(F.col(node).alias("_t"), F.col("label").alias("_tl"))
-        jumped = stepped.join(target, stepped["label"] == target["_t"], "left").select(
-            node, F.least("label", F.coalesce("_tl", "label")).alias("label"))
-        fresh = materialize(jumped)
-        changed = (fresh.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    with Workspace(links.sparkSession, "components") as work:
+        given = work.save(links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna())
+        stars = work.save(given.where("a != b").select(
+            F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+        before, now = None, _signature(stars)
+        while now != before:
+            stars = work.save(_contract(stars))
+            before, now = now, _signature(stars)
+        alone = given.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("label"))
+        return work.keep(
+            stars.select(F.col("high").alias("node"), F.col("low").alias("label"))
+            .unionByName(stars.select(F.col("low").alias("node"), F.col("low").alias("label")))
+            .unionByName(alone).groupBy("node").agg(F.min("label").alias("label")))
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:

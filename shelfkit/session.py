@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job of this library expects: adaptive execution re-plans joins
 # from measured sizes (broadcast when the runtime size is small, skew splitting
@@ -80,3 +81,45 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Workspace:
+    """Intermediate tables of one job, in one folder of the shared work folder.
+
+    ``save`` writes a table and reads it back, which cuts lineage and survives
+    the loss of an executor.  ``keep`` does the same for the job's result, as a
+    checkpoint outside the folder.  Leaving the ``with`` block removes the
+    folder, so only the result stays.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = work_dir(spark, label)
+        self._tables = 0
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._tables += 1
+        path = f"{self.folder}/{self._tables:03d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return materialize(self.save(df))
+
+    def __exit__(self, *exc) -> None:
+        remove_folder(self.spark, self.folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made, in whatever store holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow, already written table for broadcast if it has at most
+    ``max_rows`` rows; otherwise leave the join to Spark's shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
