@@ -29,8 +29,13 @@ def _contract(links: DataFrame) -> DataFrame:
             .unionByName(root.select("high", F.col("root").alias("low"))).distinct())
 
 
-def _signature(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one other node, or is itself what others hang on."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("low").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.hangs").alias("hangs"), F.max("end.holds").alias("holds"))
+    return roles.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty()
 
 
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -42,18 +47,15 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
     strings).
     """
     with Workspace(links.sparkSession, "components") as work:
-        given = work.save(links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna())
-        stars = work.save(given.where("a != b").select(
-            F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
-        before, now = None, _signature(stars)
-        while now != before:
+        given = work.save(links.select(
+            F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(
+            F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
+        stars = given.where("high != low")
+        while not _are_stars(stars):
             stars = work.save(_contract(stars))
-            before, now = now, _signature(stars)
-        alone = given.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("label"))
-        return work.keep(
-            stars.select(F.col("high").alias("node"), F.col("low").alias("label"))
-            .unionByName(stars.select(F.col("low").alias("node"), F.col("low").alias("label")))
-            .unionByName(alone).groupBy("node").agg(F.min("label").alias("label")))
+        nodes = stars.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("label"))
+        alone = given.where("high = low").select(F.col("high").alias("node"), F.col("high").alias("label"))
+        return work.keep(nodes.unionByName(alone).groupBy("node").agg(F.min("label").alias("label")))
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:

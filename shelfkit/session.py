@@ -87,7 +87,7 @@ class Workspace:
     """Intermediate tables of one job, in one folder of the shared work folder.
 
     ``save`` writes a table and reads it back, which cuts lineage and survives
-    the loss of an executor.  ``keep`` does the same for the job's result, as a
+    the loss of an executor.  ``keep`` computes the job's result and holds it as a
     checkpoint outside the folder.  Leaving the ``with`` block removes the
     folder, so only the result stays.
     """
@@ -107,7 +107,7 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        return materialize(self.save(df))
+        return materialize(df)
 
     def __exit__(self, *exc) -> None:
         remove_folder(self.spark, self.folder)
