@@ -4,11 +4,12 @@ Two texts are linked when their sets of shingles have a Jaccard similarity of
 ``percent`` / 100 or more.  The join never lists all pairs of a group:
 
 1. Texts with equal sets are one node from the start.
-2. Sets that similar share one of their first shingles under any fixed order of
-   all shingles, when "first" covers the share in which they may differ.  The
-   order puts widespread shingles last, so a passage that many texts quote
-   brings few of them together.  Nodes meeting at a shingle form a candidate
-   group, held as links to one node each.
+2. A set that is similar to another has a number of shingles in common with it
+   among its first ones, under any fixed order of all shingles, when "first" covers
+   that number beyond the share in which similar sets may differ.  Texts whose
+   first shingles are met too seldom elsewhere are out; most texts are, even if they
+   quote passages that others quote.  The rest form candidate groups through the
+   shingles at which they meet.
 3. A candidate group is compared in tiles.  A group too large for one tile is
    cut into bands of set size, as sets of very different size cannot be similar,
    and blocks within a band.  In a tile, bitmaps of hashed shingles bound each
@@ -25,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfkit.llm.word_arrays import blocks, mix, shingle_sets
+from shelfkit.llm.word_arrays import HASH_BITS, blocks, mix, shingle_sets
 from shelfkit.operators.graph import linked_components
 from shelfkit.session import Workspace, broadcast_if_small
 
 # A shingle is widespread when at least this many of some 4 million shingles
-# read together by a task are equal.  It only decides the order of shingles.
+# read together by a task are equal.  Such shingles come last in the order, and the
+# texts holding one are dealt out over several buckets.
 REPEATS = 8
 GATHERED = 4_000_000
 # The most frequent widespread shingles kept to define the order: 8 bytes each.
@@ -38,6 +40,9 @@ WIDESPREAD = 500_000
 # Shingle entries grouped by one call, and shingles compared in one tile.
 BUCKET_ENTRIES = 500_000
 TILE_SHINGLES = 2_000_000
+SALTS = 64
+# One in so many of a set's shingles must be met elsewhere among its first ones.
+MEETING_SHARE = 10
 # Bits of the largest bitmap, and what a small set counts for in a tile's size.
 BITMAP_BITS = 4096
 LEAST_WEIGHT = 256
@@ -46,8 +51,7 @@ NOT_A_TEXT = -1
 
 _INDEX = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                     ("widespread", pa.list_(pa.int64()))])
-_ENTRIES = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("nodes", pa.binary()),
-                      ("high", pa.binary()), ("low", pa.binary())])
+_ENTRIES = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("nodes", pa.binary())])
 
 
 def _nodes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -84,67 +88,67 @@ def _index_rows(words: int):
     return rows
 
 
-def _meet(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Link the nodes at each shingle to the smallest of them: distinct links
-    ``high, low``, then each shingle once with its smallest node."""
-    order = np.lexsort((nodes, shingles))
-    shingles, nodes = shingles[order], nodes[order]
-    first = np.ones(len(shingles), bool)
-    first[1:] = shingles[1:] != shingles[:-1]
-    lowest = nodes[first][np.cumsum(first) - 1] if len(nodes) else nodes
-    apart = nodes != lowest
-    links = np.unique(np.stack([nodes[apart], lowest[apart]], axis=1), axis=0)
-    return links[:, 0], links[:, 1], shingles[first], nodes[first]
+def _places(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values an ascending table holds, and where."""
+    if not len(table):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return table[at] == values, at
 
 
-def first_shingles(sets: np.ndarray, bounds: np.ndarray, percent: int, ranked: np.ndarray,
-                   rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each set, the shingles of which any similar set has at least one, and
-    the number of the set each belongs to."""
+def first_shingles(sets: np.ndarray, bounds: np.ndarray, percent: int, widespread: np.ndarray,
+                   counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set, and the number of the set each belongs to.
+
+    Of two similar sets, the smaller's ``1 + size // MEETING_SHARE`` shingles at least
+    are among the first of both.
+    """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    if len(ranked) and len(sets):
-        at = np.minimum(np.searchsorted(ranked, sets), len(ranked) - 1)
-        late = np.where(ranked[at] == sets, rank[at], np.uint64(0))
-        if late.any():
-            sets = sets[np.lexsort((sets, late, owner))]
+    known, at = _places(sets, widespread)
+    if known.any():
+        sets = sets[np.lexsort((sets, np.where(known, counts[at], 0), owner))]
     needed = -(-sizes * percent // 100)  # of a set, at least so many are in any similar one
     place = np.arange(len(sets)) - np.repeat(bounds[:-1], sizes)
-    chosen = place < np.repeat(sizes - needed + 1, sizes)
+    chosen = place < np.repeat(sizes - needed + 1 + sizes // MEETING_SHARE, sizes)
     return sets[chosen], owner[chosen]
 
 
 def _entry_rows(words: int, percent: int, buckets: int, order):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked, rank = order.value
+        widespread, counts = order.value
         for batch in batches:
             found, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for block in blocks(batch.column(0)):
                 sets, bounds = shingle_sets(block, words)
-                chosen, owner = first_shingles(sets, bounds, percent, ranked, rank)
+                chosen, owner = first_shingles(sets, bounds, percent, widespread, counts)
                 found.append(chosen)
                 names.append(_nodes(sets, bounds)[owner])
-            high, low, shingles, nodes = _meet(np.concatenate(found), np.concatenate(names))
-            bucket = (mix(shingles) % np.uint64(buckets)).astype(np.int32)
+            shingles, nodes = np.concatenate(found), np.concatenate(names)
+            salt = np.where(_places(shingles, widespread)[0], nodes.view(np.uint64) % np.uint64(SALTS), np.uint64(0))
+            bucket = (mix(shingles + (salt << np.uint64(HASH_BITS))) % np.uint64(buckets)).astype(np.int32)
             by = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[by], np.arange(buckets + 1))
-            links_to = np.abs(low) % buckets
-            for k in range(buckets):
-                part, own = by[ends[k]:ends[k + 1]], links_to == k
-                if len(part) or own.any():
-                    yield pa.record_batch([[k], [shingles[part].tobytes()], [nodes[part].tobytes()],
-                                           [high[own].tobytes()], [low[own].tobytes()]], schema=_ENTRIES)
+            for k in np.flatnonzero(np.diff(ends)):
+                part = by[ends[k]:ends[k + 1]]
+                yield pa.record_batch([[k], [shingles[part].tobytes()], [nodes[part].tobytes()]], schema=_ENTRIES)
     return rows
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _bucket_links(table: pa.Table) -> pa.Table:
-    high, low, _, _ = _meet(_joined(table["shingles"], np.uint64), _joined(table["nodes"], np.int64))
-    return pa.table({"high": np.concatenate([high, _joined(table["high"], np.int64)]),
-                     "low": np.concatenate([low, _joined(table["low"], np.int64)])})
+def _meetings(order):
+    """The entries of a bucket whose shingle several nodes have."""
+    def rows(table: pa.Table) -> pa.Table:
+        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
+        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+        by = np.lexsort((nodes, shingles))
+        shingles, nodes = shingles[by], nodes[by]
+        other = np.ones(len(by), bool)
+        other[1:] = (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])
+        shingles, nodes = shingles[other], nodes[other]
+        same = shingles[1:] == shingles[:-1]
+        met = np.concatenate([same, [False]]) | np.concatenate([[False], same]) | _places(shingles, order.value[0])[0]
+        return pa.table({"shingle": shingles[met].view(np.int64), "node": nodes[met]})
+    return rows
 
 
 def _set_rows(words: int):
@@ -265,21 +269,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             _index_rows(words), "doc long, n_shingles long, node long, widespread array<long>"))
         widespread = (index.select(F.explode("widespread").alias("shingle")).groupBy("shingle").count()
                       .orderBy(F.desc("count"), "shingle").limit(WIDESPREAD).orderBy("shingle").toArrow())
-        ranked = widespread["shingle"].to_numpy().astype(np.uint64)
-        order = spark.sparkContext.broadcast((ranked, widespread["count"].to_numpy().astype(np.uint64)))
+        order = spark.sparkContext.broadcast((widespread["shingle"].to_numpy().astype(np.uint64),
+                                              widespread["count"].to_numpy()))
 
         texts = index.where(F.col("n_shingles") != NOT_A_TEXT).drop("widespread")
         total = texts.agg(F.sum("n_shingles")).first()[0] or 0
-        buckets = int(max(partitions, total * (100 - percent) // 100 // BUCKET_ENTRIES))
-        meeting = (given.where("doc is not null").select("text").mapInArrow(
-            _entry_rows(words, percent, buckets, order),
-            "bucket int, shingles binary, nodes binary, high binary, low binary")
-            .groupBy("bucket").applyInArrow(_bucket_links, "high long, low long"))
-        candidates = linked_components(meeting, "high", "low").withColumnRenamed("label", "candidate")
-
+        buckets = int(max(partitions, total * (100 - percent + 100 // MEETING_SHARE) // 100 // BUCKET_ENTRIES))
+        meetings = work.save(given.where("doc is not null").select("text").mapInArrow(
+            _entry_rows(words, percent, buckets, order), "bucket int, shingles binary, nodes binary")
+            .groupBy("bucket").applyInArrow(_meetings(order), "shingle long, node long"))
         sets = texts.where("n_shingles > 0 and doc is not null").groupBy("node").agg(
             F.min("doc").alias("doc"), F.first("n_shingles").alias("size"))
-        members = work.save(_tiled(work.save(sets.join(candidates, "node")), percent, partitions))
+        smallest_partner = F.ceil(F.col("size") * percent / 100)
+        likely = work.save(sets.join(meetings.groupBy("node").count(), "node").where(
+            F.col("count") > F.floor(smallest_partner / MEETING_SHARE)).drop("count"))
+        near = meetings.join(broadcast_if_small(likely.select("node")), "node")
+        lowest = near.groupBy("shingle").agg(F.min("node").alias("low"))
+        candidates = linked_components(near.join(lowest, "shingle"), "node", "low").withColumnRenamed(
+            "label", "candidate")
+        members = work.save(_tiled(work.save(likely.join(candidates, "node")), percent, partitions))
         known = members.select("node", "candidate", "size", "tiles")
         tiles = (given.join(broadcast_if_small(members), "doc").select("text", *known.columns)
                  .mapInArrow(_set_rows(words), known.withColumn("shingles", F.lit(b"")).schema)
