@@ -3,7 +3,8 @@
 A host's share of bad pages is estimated from labelled pages.  Few labels say
 little, so each estimate is drawn towards its parent's: the host's towards its
 registered domain's, the domain's towards its suffix's, and the suffix's towards
-the share over all pages.  How strongly is learned from the data, by the spread
+the share over all pages.  A parent's estimate leaves out the labels of the child
+it serves, so no label counts twice.  How strongly is learned from the data, by the spread
 between groups (beta-binomial, method of moments).  A host is blocked when even
 the lower bound of its share exceeds the limit.
 """
@@ -92,15 +93,20 @@ def host_reputations(outcomes: DataFrame, max_bad_share: float = MAX_BAD_SHARE)
     _, domain_weight = _prior(domains)
     _, host_weight = _prior(hosts)
 
-    def drawn(mean: Column, weight: float) -> Column:
-        return (F.col("bad") + weight * mean) / (F.col("labelled") + weight)
+    def drawn(bad: Column, labelled: Column, mean: Column, weight: float) -> Column:
+        return (bad + weight * mean) / (labelled + weight)
 
-    by_suffix = suffixes.select("suffix", drawn(F.lit(overall), suffix_weight).alias("suffix_share"))
-    by_domain = domains.join(by_suffix, "suffix").select(
-        "domain", drawn(F.col("suffix_share"), domain_weight).alias("domain_share"))
+    whole = suffixes.select("suffix", F.col("labelled").alias("_all"), F.col("bad").alias("_all_bad"))
+    by_domain = domains.join(whole, "suffix").select(
+        "domain", F.col("labelled").alias("_domain"), F.col("bad").alias("_domain_bad"),
+        drawn(F.col("_all_bad") - F.col("bad"), F.col("_all") - F.col("labelled"), F.lit(overall), suffix_weight)
+        .alias("suffix_share"))
+    domain_share = drawn(F.col("_domain_bad") - F.col("bad"), F.col("_domain") - F.col("labelled"),
+                         F.col("suffix_share"), domain_weight)
     share = F.col("bad_share")
     deviation = F.sqrt(share * (1 - share) / (F.col("labelled") + host_weight + 1))
-    return (hosts.join(by_domain, "domain").withColumn("bad_share", drawn(F.col("domain_share"), host_weight))
+    return (hosts.join(by_domain, "domain").withColumn("bad_share", drawn(
+        F.col("bad"), F.col("labelled"), domain_share, host_weight))
             .withColumn("least_bad_share", F.greatest(share - BOUND_DEVIATIONS * deviation, F.lit(0.0)))
             .select("host", "bad_share", "least_bad_share",
                     (F.col("least_bad_share") > max_bad_share).alias("blocked")))
