@@ -16,7 +16,10 @@ from shelfkit.spec import DOCUMENT_FIELDS, STAGING_SCHEMA
 NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble")
 
 # A string holding a plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+
+# Stands behind a JSON text to show that the parser has read all of it.
+END_MARK = "end of the parsed text"
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -31,8 +34,15 @@ def vtype(v: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text to a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a variant; NULL when the text is not one valid JSON value.
+
+    The parser stops at the end of the first value.  So the text is read as the
+    first of two elements of an array; text behind the value, even such that closes
+    the array, leaves the mark out of the second place or adds a third element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def event_variant(msg_value: Column) -> Column:
@@ -42,7 +52,7 @@ def event_variant(msg_value: Column) -> Column:
     whose payload string holds the event, or the bare event itself.
     """
     outer = parse_json(msg_value)
-    payload = F.try_variant_get(outer, "$.payload", "string")
+    payload = string_at(outer, "payload")
     has_payload = F.try_variant_get(outer, "$.payload", "variant").isNotNull()
     return F.when(outer.isNull(), F.lit(None)).when(has_payload, parse_json(payload)).otherwise(outer)
 

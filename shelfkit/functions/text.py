@@ -56,4 +56,4 @@ def fold_sku(col: Column | str) -> Column:
     """Key as a case-insensitive, trailing-space-insensitive target compares it:
     trailing spaces removed, lower-cased; leading spaces stay."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, " +$", ""))
+    return F.lower(F.rtrim(c))

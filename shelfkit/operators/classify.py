@@ -14,16 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tokens are runs of letters and digits, lower-cased, at least two characters.
+# Tokens are runs of letters and digits, lower-cased.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
-MIN_TOKEN_CHARS = 2
 
 
 def token_counts(df: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
     """``(id, token, k)``: how often each token occurs in each document's whole text."""
     text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols]))
     toks = df.select(id_col, F.explode(F.split(text, TOKEN_SPLIT)).alias("token"))
-    toks = toks.where(F.length("token") >= MIN_TOKEN_CHARS)
+    toks = toks.where(F.col("token") != "")
     return toks.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("k"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfkit.operators import classify as NB
 from shelfkit.operators.keys import first_rows
 from shelfkit.plans import derived
+from shelfkit.plans.derived import one_row_per_book
 from shelfkit.plans.feed import running_prior_max
 from shelfkit.sources.tables import Catalog
 from tests.conftest import folder
@@ -64,7 +65,7 @@ def test_chunked_running_max_equals_window(spark):
 
 def brute_force_predictions(train_rows, test_rows):
     """Naive Bayes written out directly over Python lists."""
-    tokens = lambda text: [t for t in regex.split(r"[^\p{L}\p{N}]+", text.lower()) if len(t) >= 2]
+    tokens = lambda text: [t for t in regex.split(r"[^\p{L}\p{N}]+", text.lower()) if t]
     counts, docs, vocab = collections.defaultdict(collections.Counter), collections.Counter(), set()
     for _, label, text in train_rows:
         words = tokens(text)
@@ -118,6 +119,18 @@ def test_classifier_held_out_accuracy_on_topical_texts(spark):
     assert accuracy >= 0.95
 
 
+def test_category_comes_from_any_row_and_short_words_count(spark):
+    # Made-up rows: the second row of A states its category; one letter tells the categories apart.
+    rows = [(1, "A", None, "x", None), (2, "A", "one", "y", None), (3, "B", "two", "y", None), (4, "C", None, "x", None)]
+    staged = spark.createDataFrame(rows, "src_seq long, sku string, category string, title string, description string")
+    books = {r.sku: (r.src_seq, r.category) for r in one_row_per_book(staged).collect()}
+    assert books == {"A": (1, "one"), "B": (3, "two"), "C": (4, None)}
+    known = one_row_per_book(staged)
+    model = NB.train(known.where("category is not null"), "sku", "category", ["title", "description"])
+    told = NB.predict(model, known.where("category is null"), "sku", ["title", "description"]).collect()
+    assert [r.label for r in told] == ["one"]
+
+
 def fold(name):
     return " ".join(unicodedata.normalize("NFC", name).split()).lower()
 

@@ -42,6 +42,21 @@ def test_decode_envelope_bare_and_malformed(spark):
     assert [r["src_seq"] for r in inserts] == [1]
 
 
+def test_only_whole_json_texts_with_string_payloads_are_well_formed(spark):
+    # Made-up broken messages: text behind the event, also such that closes an array.
+    good = json.dumps(event("insert", "a1"))
+    values = [good, f" {good}\n", f"{good} trailing", f"{good}]x", f"{good}, 5", f"{good}{good}",
+              json.dumps({"payload": event("insert", "a2")}), json.dumps({"payload": f"{good} x"})]
+    out = {r["src_seq"]: r["well_formed"] for r in CH.decode(feed(spark, values)).collect()}
+    assert [out[i + 1] for i in range(len(values))] == [True, True] + [False] * 6
+
+
+def test_number_before_a_line_break_is_not_plain(spark):
+    doc = {"SKU": "1", "Gia_Moi": "12\n", "Gia_Cu": "12"}
+    row = CH.staged_rows(CH.decode(feed(spark, [envelope(event("insert", "d", doc))]))).first()
+    assert (row["sale_price"], row["list_price"]) == (None, 12.0)
+
+
 def test_conform_rules(spark):
     row = CH.staged_rows(CH.decode(feed(spark, [envelope(event("insert", "d", DOC))]))).first()
     assert row["sku"] == "893"
