@@ -3,7 +3,8 @@
 Boilerplate (menus, notices, footers) repeats over the documents of a host.
 Lines are hashed in a normal form, the distinct texts holding each line are
 counted per host, and a line in more texts than the limit is removed from all
-but the first.  A document with too few words left is rejected.  Exact copies
+but the first.  A document that loses most of its words and has too few left is
+rejected.  Exact copies
 of a text count once, so copies do not turn a good text into boilerplate.
 """
 
@@ -125,7 +126,9 @@ def _base_failed() -> Column:
 
 
 def _kept() -> Column:
-    return ~_base_failed() & (F.col("n_words") - F.coalesce("lost_words", F.lit(0)) >= MIN_WORDS)
+    lost = F.coalesce("lost_words", F.lit(0))
+    left = F.col("n_words") - lost
+    return ~_base_failed() & ((left >= MIN_WORDS) | (left >= lost))
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source", max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
