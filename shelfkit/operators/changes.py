@@ -2,9 +2,10 @@
 merge the collection snapshot with the feed, and fold changes into the
 current state of each document.
 
-A feed dump may repeat messages verbatim (same ``src_seq``); every job first
-keeps one row per ``src_seq``.  Redelivered messages (same value, new
-``src_seq``) are separate messages and are kept.
+A feed dump may repeat messages verbatim (same ``src_seq``).  Decoding keeps
+such copies; each job removes them with ``distinct`` once it has picked the few
+columns it needs, so message texts are never shuffled or sorted.  Redelivered
+messages (same value, new ``src_seq``) are separate messages and are kept.
 """
 
 from __future__ import annotations
@@ -18,12 +19,7 @@ from shelfkit.spec import DOCUMENT_FIELDS
 INSERT_ONLY = ("insert",)
 
 
-def messages(feed: DataFrame) -> DataFrame:
-    """One row per ``src_seq`` (rows sharing it are copies)."""
-    return feed.dropDuplicates(["src_seq"])
-
-
-def decode(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode(feed: DataFrame) -> DataFrame:
     """Decode each message: the event as a variant plus ``well_formed``,
     ``op``, ``doc_id``, ``document``, ``has_document`` and ``cluster_time``.
 
@@ -35,8 +31,7 @@ def decode(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     on the decoded fields cannot be pushed below a generator, so each message
     is parsed exactly once however many later expressions use the event.
     """
-    rows = messages(feed) if dedupe else feed
-    parsed = rows.select("*", F.inline(F.array(F.struct(
+    parsed = feed.select("*", F.inline(F.array(F.struct(
         D.event_variant(F.col("msg_value")).alias("event")))))
     op = D.string_at(F.col("event"), "operationType")
     oid = D.string_at(F.col("event"), "documentKey", "_id", "$oid")
@@ -59,7 +54,7 @@ def well_formed(decoded: DataFrame) -> DataFrame:
 def malformed(decoded: DataFrame) -> DataFrame:
     """Messages to quarantine: the sequence number and the raw value."""
     return decoded.where(~F.col("well_formed")).select("src_seq", "kafka_partition", "kafka_offset",
-                                                       "kafka_ts", "msg_value")
+                                                       "kafka_ts", "msg_value").distinct()
 
 
 def filter_operations(decoded: DataFrame, ops: tuple[str, ...] = INSERT_ONLY) -> DataFrame:
@@ -93,7 +88,7 @@ def inserted_documents(decoded: DataFrame) -> DataFrame:
 def staged_rows(decoded: DataFrame) -> DataFrame:
     """Flat staging rows of the inserted documents: ``src_seq`` plus the 17 columns."""
     conformed = conform(inserted_documents(decoded))
-    return conformed.select("src_seq", "doc_id", *DOCUMENT_FIELDS.keys())
+    return conformed.select("src_seq", "doc_id", *DOCUMENT_FIELDS.keys()).distinct()
 
 
 def sku_of(doc: Column) -> Column:

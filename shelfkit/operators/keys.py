@@ -1,22 +1,19 @@
 """Distinct members, gapless surrogate keys, key lookups and anti-joins.
 
 Surrogate keys number members 1..N in order of first appearance.  A global
-``row_number`` would move every member into one task, so :func:`dense_number`
-splits the ordered members into equal-depth buckets, numbers each bucket in
-its own task and adds the bucket's offset from a small broadcast table.
+``row_number`` would move every member into one task, so :func:`number_rows`
+sorts rows into ranges, numbers each range in its own task and adds the number
+of rows in the ranges before it, from a small broadcast table.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Members numbered by one task at most; above this the numbering is bucketed.
-ROWS_PER_BUCKET = 4_000_000
+from shelfkit.session import materialize
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -54,46 +51,15 @@ def first_seen_many(df: DataFrame, cols: list[str], order_col: str = "src_seq")
 
 
 def dense_number(df: DataFrame, order_col: str, id_col: str, offset: int = 0,
-                 rows_per_bucket: int = ROWS_PER_BUCKET, known_max: int | None = None) -> DataFrame:
-    """Add ``id_col`` = offset + 1..N in increasing ``order_col`` (values unique).
-
-    Up to ``rows_per_bucket`` members are numbered by one window.  Larger
-    inputs are checkpointed, cut into equal-depth ranges of ``order_col`` by
-    approximate quantiles, counted per range, and numbered per range plus the
-    running count of the ranges before it.  The offsets table has one row per
-    range, a bound the function chooses, so broadcasting it is safe.
-    ``known_max``, an upper bound on the row count known to the caller, saves
-    counting when it is already small enough.
-    """
-    n = known_max if known_max is not None and known_max <= rows_per_bucket else df.count()
-    if n <= rows_per_bucket:
-        w = Window.partitionBy(F.lit(0)).orderBy(F.col(order_col))
-        return df.withColumn(id_col, F.row_number().over(w).cast("long") + F.lit(offset))
-
-    from shelfkit.session import materialize
-    df = materialize(df)
-    buckets = math.ceil(n / rows_per_bucket)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (8 * buckets))
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket").transform(
-        df.withColumn("_order_d", F.col(order_col).cast("double"))).drop("_order_d")
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_bucket").orderBy(F.col(order_col))
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, F.col("_start") + F.row_number().over(within) + F.lit(offset))
-            .drop("_bucket", "_start"))
-
-
-def number_members(df: DataFrame, col: str, id_col: str, name_col: str | None = None,
-                   order_col: str = "src_seq", offset: int = 0,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Distinct values of ``col`` numbered by first appearance: ``(id_col, name_col)``."""
-    members = first_seen(df, col, order_col)
-    numbered = dense_number(members, "first_seq", id_col, offset, rows_per_bucket)
-    return numbered.select(F.col(id_col), F.col(col).alias(name_col or col), F.col("first_seq"))
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = offset + 1..N in increasing ``order_col`` (values unique)."""
+    return number_rows(df, [order_col], id_col, partitions).withColumn(id_col, F.col(id_col) + F.lit(offset))
+
+
+def number_members(df: DataFrame, cols: list[str], order_col: str = "src_seq") -> DataFrame:
+    """Number the distinct values of each column 1..N by first appearance:
+    ``(_column, _value, first_seq, _rank)``, all columns in one pass over ``df``."""
+    return number_rows(first_seen_many(df, cols, order_col), ["first_seq"], "_rank", group_col="_column")
 
 
 def smallest_id_per_name(dim: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -142,31 +108,30 @@ def last_rows(df: DataFrame, key: str, order_col: str = "src_seq") -> DataFrame:
     return keyed.join(winners.select("_win"), keyed[order_col] == winners["_win"], "left_semi")
 
 
-def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
-                partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list[str], out_col: str, partitions: int | None = None,
+                group_col: str | None = None) -> DataFrame:
     """Number all rows 1..N in ``order_cols`` order, ties (even many identical
-    rows) broken arbitrarily, without putting any group in one task.
+    rows) broken arbitrarily, without putting any group in one task.  With
+    ``group_col`` (never NULL) each of its values is numbered from 1.
 
     Rows get a unique tiebreaker, are range-partitioned on the order plus the
     tiebreaker (so a value held by many rows spreads over several ranges),
     sorted within each range and checkpointed.  The position inside a range
-    comes from ``monotonically_increasing_id``; the range's offset from the
-    row counts of the ranges before it, one number per range.
+    comes from ``monotonically_increasing_id``; the offset from the row counts
+    of the ranges before it.  That table has a row per range and group, at most
+    their sum, as ranges are contiguous.  ``partitions`` is the number of
+    ranges, by default one per core of the cluster.
     """
-    from shelfkit.session import materialize
-    spark = df.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism,
-                              math.ceil(df.count() / ROWS_PER_BUCKET))
-    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
-    order = [F.col(c) for c in order_cols] + [F.col("_tie")]
-    ranged = materialize(keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    groups = [group_col] if group_col else []
+    order = [F.col(c) for c in groups + order_cols] + [F.col("_tie")]
+    ranged = materialize(df.withColumn("_tie", F.monotonically_increasing_id())
+                         .repartitionByRange(parts, *order).sortWithinPartitions(*order)
                          .withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
-    return (ranged.withColumn("_part", part)
-            .join(F.broadcast(offsets), "_part")
-            .withColumn(out_col, F.col("_start") + local + F.lit(1))
-            .drop("_tie", "_mid", "_part", "_start"))
+    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33))
+    counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (ranged.join(F.broadcast(offsets), ["_part", *groups])
+            .withColumn(out_col, F.col("_start") + F.col("_mid") - F.col("_first") + F.lit(1))
+            .drop("_tie", "_mid", "_part", "_first", "_start"))

@@ -2,8 +2,8 @@
 
 Rules: names compare exactly with NULL matching NULL; the first write of a
 key wins and is never updated; a known book still gains links to new
-authors; stored ids are kept and new members continue after the stored
-maximum; repeated keys within a run are resolved by the smallest sequence
+authors; stored ids are kept and new members continue after the largest id in
+use, also one that a stored book or link refers to without a member; repeated keys within a run are resolved by the smallest sequence
 number (the others go to the rejects table); an error stops the run before
 dependent tables are written, and a rerun converges because every append is
 insert-if-absent.
@@ -12,15 +12,14 @@ insert-if-absent.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfkit.operators import checks as C
-from shelfkit.operators.keys import (anti_join, dense_number, first_rows, first_seen, first_seen_many,
-                                     lookup)
-from shelfkit.session import materialize
+from shelfkit.operators.keys import anti_join, first_rows, first_seen_many, lookup, number_rows
 from shelfkit.sources.targets import REJECTS_TABLE, TableStore
 from shelfkit.spec import BOOKS, Dimension, Model
 
@@ -28,57 +27,48 @@ REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False)
                               T.StructField("rows_added", T.LongType(), False)])
 
 
-def max_id(stored: DataFrame, id_col: str) -> int:
-    """Largest stored id (0 for an empty table): one aggregate, one value."""
-    value = stored.agg(F.max(id_col)).first()[0]
-    return int(value or 0)
-
-
-def new_members(eligible: DataFrame, stored: DataFrame, dim: Dimension,
-                order_col: str = "src_seq", floor: int = 0, max_rows: int | None = None,
-                members: DataFrame | None = None, start: int | None = None) -> DataFrame:
-    """Distinct values of the dimension's column that no stored member has
-    (exact, NULL-safe), numbered after the stored maximum (or ``floor`` when
-    larger) by first appearance.  ``max_rows``, when known, bounds the
-    number of members (e.g. the input's row count).  ``members`` may pass the
-    column's first appearances computed beforehand, and ``start`` the id to
-    number after when the caller has read it already."""
-    if members is None:
-        members = first_seen(eligible, dim.source, order_col)
-    fresh = anti_join(members, stored, [(dim.source, dim.name_col)])
-    start = max(max_id(stored, dim.id_col) if start is None else start, floor)
-    numbered = dense_number(fresh, "first_seq", dim.id_col, offset=start, known_max=max_rows)
-    return numbered.select(F.col(dim.id_col), F.col(dim.source).alias(dim.name_col), "first_seq")
-
-
-def extend_dimension(rows: DataFrame, store: TableStore, dim: Dimension,
-                     order_col: str = "src_seq", floor: int = 0,
-                     max_rows: int | None = None,
-                     members: DataFrame | None = None,
-                     start: int | None = None) -> tuple[int, DataFrame]:
-    """Append the new members of one dimension found in ``rows``; stored ids stay."""
-    fresh = new_members(rows, store.read(dim.name), dim, order_col, floor, max_rows, members, start)
-    return store.append(dim.name, fresh)
-
-
-def id_maxima(store: TableStore, model: Model = BOOKS, references: bool = False) -> dict[str, int]:
-    """Per dimension, the largest stored id (and, with ``references``, the
-    largest id any stored book or link refers to), all read in one job."""
-    parts = [store.read(d.name).select(F.lit(d.name).alias("_dim"), F.col(d.id_col).alias("_id"))
-             for d in model.dimensions]
-    if references:
-        ent = store.read(model.entity.name)
-        parts += [ent.select(F.lit(d.name).alias("_dim"), F.col(d.id_col).alias("_id"))
-                  for d in model.entity.references]
-        parts += [store.read(br.name).select(F.lit(br.dimension.name).alias("_dim"),
-                                             F.col(br.dimension.id_col).alias("_id"))
-                  for br in model.bridges]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    found = {r["_dim"]: int(r["_max"] or 0)
-             for r in union.groupBy("_dim").agg(F.max("_id").alias("_max")).collect()}
-    return {d.name: found.get(d.name, 0) for d in model.dimensions}
+def ids_in_use(store: TableStore, model: Model = BOOKS) -> dict[str, int]:
+    """Per dimension, the largest id that a stored member has or a stored book
+    or link refers to (0 if none), all read in one job."""
+    columns = [(d.name, d.name, d.id_col) for d in model.dimensions]
+    columns += [(d.name, model.entity.name, d.id_col) for d in model.entity.references]
+    columns += [(br.dimension.name, br.name, br.dimension.id_col) for br in model.bridges]
+    ids = reduce(DataFrame.unionByName, [
+        store.read(table).select(F.lit(name).alias("_dim"), F.col(col).cast("long").alias("_id"))
+        for name, table, col in columns])
+    found = {r["_dim"]: r["_max"] for r in ids.groupBy("_dim").agg(F.max("_id").alias("_max")).collect()}
+    return {d.name: found.get(d.name) or 0 for d in model.dimensions}
+
+
+def new_members(eligible: DataFrame, store: TableStore, dims: list[Dimension], order_col: str = "src_seq",
+                in_use: dict[str, int] | None = None) -> DataFrame:
+    """Values of the dimensions' columns that no stored member has (exact,
+    NULL-safe): ``(dimension, member_id, member_name)``.
+
+    Ids continue after the largest one in use, by first appearance.  All
+    dimensions share one scan of the rows, one anti-join and one numbering.
+    ``in_use`` may pass :func:`ids_in_use` when the caller knows it already.
+    """
+    in_use = in_use or ids_in_use(store, store.model)
+    stored = reduce(DataFrame.unionByName, [
+        store.read(d.name).select(F.lit(d.source).alias("_column"), F.col(d.name_col).alias("_value")) for d in dims])
+    seen = first_seen_many(eligible, [d.source for d in dims], order_col)
+    fresh = anti_join(seen, stored, [("_column", "_column"), ("_value", "_value")])
+    numbered = number_rows(fresh, ["first_seq"], "_rank", group_col="_column")
+    names = F.create_map(*[F.lit(x) for d in dims for x in (d.source, d.name)])
+    starts = F.create_map(*[F.lit(x) for d in dims for x in (d.source, in_use[d.name])])
+    return numbered.select(names[F.col("_column")].alias("dimension"),
+                           (starts[F.col("_column")] + F.col("_rank")).cast("long").alias("member_id"),
+                           F.col("_value").alias("member_name"))
+
+
+def extend_dimensions(rows: DataFrame, store: TableStore, dims: list[Dimension], order_col: str = "src_seq",
+                      in_use: dict[str, int] | None = None) -> dict[str, tuple[int, DataFrame]]:
+    """Append the new members of each dimension found in ``rows``; stored ids
+    stay.  Returns the count and the appended rows by dimension."""
+    fresh = new_members(rows, store, dims, order_col, in_use)
+    return {d.name: store.append(d.name, fresh.where(F.col("dimension") == d.name).select(
+        F.col("member_id").alias(d.id_col), F.col("member_name").alias(d.name_col))) for d in dims}
 
 
 def new_entities(eligible: DataFrame, stored: DataFrame, model: Model = BOOKS) -> DataFrame:
@@ -115,9 +105,11 @@ def new_links(eligible: DataFrame, authors: DataFrame, stored_links: DataFrame,
 
 @dataclass
 class LoadResult:
-    """Rows added per table and the materialized rows of each append."""
+    """Rows added per table, the rows of each append, and the largest id in use
+    per dimension afterwards (for the next load)."""
     counts: dict[str, int]
     added: dict[str, DataFrame] = field(default_factory=dict)
+    in_use: dict[str, int] | None = None
 
     def report(self, spark) -> DataFrame:
         rows = [(t, int(n)) for t, n in self.counts.items()]
@@ -125,20 +117,18 @@ class LoadResult:
 
 
 def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
-         tables: list[str] | None = None, skip_referenced_ids: bool = False) -> LoadResult:
+         tables: list[str] | None = None, in_use: dict[str, int] | None = None) -> LoadResult:
     """Load staged rows into the store's targets: dimensions, then the entity,
     then the links; each append holds only keys the target lacks.
 
     ``tables`` limits the run to some targets (for example the dimensions
-    only).  An empty input stops the run before anything is written.  With
-    ``skip_referenced_ids`` new members also start above every id a stored
-    book or link refers to, so a dangling reference never comes to name a
-    new member.
+    only).  An empty input stops the run before anything is written.
+    ``in_use`` may pass the largest ids that the load before this one returned,
+    which saves reading them from the targets.
     """
     wanted = tables or model.table_names
-    result = LoadResult({t: 0 for t in model.table_names})
-    rows = staged.count()
-    if rows == 0:
+    result = LoadResult({t: 0 for t in model.table_names}, in_use=in_use)
+    if staged.isEmpty():
         return result
 
     key = model.entity.key
@@ -155,14 +145,10 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
 
     dims = [d for d in model.dimensions if d.name in wanted]
     if dims:
-        starts = id_maxima(store, model, references=skip_referenced_ids)
-        seen = materialize(first_seen_many(eligible, [d.source for d in dims], model.order_col))
-        for dim in dims:
-            members = seen.where(F.col("_column") == dim.source).select(
-                F.col("_value").alias(dim.source), "first_seq")
-            result.counts[dim.name], result.added[dim.name] = extend_dimension(
-                eligible, store, dim, model.order_col, max_rows=rows, members=members,
-                start=starts[dim.name])
+        in_use = in_use or ids_in_use(store, model)
+        for name, (n, rows) in extend_dimensions(eligible, store, dims, model.order_col, in_use).items():
+            result.counts[name], result.added[name] = n, rows
+        result.in_use = {name: top + result.counts[name] for name, top in in_use.items()}
 
     stored_dims = {d.name: store.read(d.name) for d in model.dimensions}
     ent = model.entity
@@ -176,6 +162,3 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
             links = new_links(eligible, stored_dims[br.dimension.name], store.read(br.name), model)
             result.counts[br.name], result.added[br.name] = store.append(br.name, links)
     return result
-
-
-

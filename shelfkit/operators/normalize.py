@@ -13,12 +13,17 @@ from shelfkit.operators.keys import first_rows, lookup, number_members
 from shelfkit.spec import BOOKS, Bridge, Dimension, Entity, Model
 
 
-def dimension(staged: DataFrame, dim: Dimension, order_col: str = "src_seq",
-              offset: int = 0) -> DataFrame:
-    """Every distinct value of the dimension's column (NULL included, compared
-    exactly) numbered ``offset + 1..N`` by first appearance."""
-    numbered = number_members(staged, dim.source, dim.id_col, dim.name_col, order_col, offset)
-    return numbered.select(dim.id_col, dim.name_col)
+def dimensions(staged: DataFrame, dims: list[Dimension], order_col: str = "src_seq") -> dict[str, DataFrame]:
+    """Per dimension, every distinct value of its column (NULL included, compared
+    exactly) numbered 1..N by first appearance.  All share one scan."""
+    numbered = number_members(staged, [d.source for d in dims], order_col)
+    return {d.name: numbered.where(F.col("_column") == d.source).select(
+        F.col("_rank").alias(d.id_col), F.col("_value").alias(d.name_col)) for d in dims}
+
+
+def dimension(staged: DataFrame, dim: Dimension, order_col: str = "src_seq") -> DataFrame:
+    """One dimension of :func:`dimensions`."""
+    return dimensions(staged, [dim], order_col)[dim.name]
 
 
 def entity(staged: DataFrame, ent: Entity, dims: dict[str, DataFrame],
@@ -48,7 +53,7 @@ def bridge(staged: DataFrame, br: Bridge, dim: DataFrame) -> DataFrame:
 
 def normalize(staged: DataFrame, model: Model = BOOKS) -> dict[str, DataFrame]:
     """All targets of a first load, keyed by table name."""
-    dims = {d.name: dimension(staged, d, model.order_col) for d in model.dimensions}
+    dims = dimensions(staged, list(model.dimensions), model.order_col)
     out = dict(dims)
     out[model.entity.name] = entity(staged, model.entity, dims, model.order_col)
     for br in model.bridges:

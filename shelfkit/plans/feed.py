@@ -17,13 +17,13 @@ OFFSET_CHUNK = 65536
 def decode_change_event(spark: SparkSession, base: str) -> DataFrame:
     """Every message decoded into operation, document id and presence of a document."""
     d = CH.decode(Catalog(spark, base).feed())
-    return d.select("src_seq", "well_formed", "op", "doc_id", "has_document")
+    return d.select("src_seq", "well_formed", "op", "doc_id", "has_document").distinct()
 
 
 def insert_only_filter(spark: SparkSession, base: str) -> DataFrame:
     """Only the insert events of the feed, as the capture configuration keeps them."""
     d = CH.decode(Catalog(spark, base).feed())
-    return CH.filter_operations(d).select("src_seq", "doc_id", "kafka_ts")
+    return CH.filter_operations(d).select("src_seq", "doc_id", "kafka_ts").distinct()
 
 
 def conform_schema(spark: SparkSession, base: str) -> DataFrame:
@@ -48,12 +48,12 @@ def full_document_lookup(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalog(spark, base)
     out = CH.attach_documents(CH.decode(cat.feed()), cat.export())
     return out.select("src_seq", "doc_id", "document_source",
-                      CH.sku_of(F.col("full_document")).alias("sku"))
+                      CH.sku_of(F.col("full_document")).alias("sku")).distinct()
 
 
 def hot_documents(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """The documents receiving the most messages: the hot keys of the feed."""
-    d = CH.well_formed(CH.decode(Catalog(spark, base).feed()))
+    d = CH.well_formed(CH.decode(Catalog(spark, base).feed())).select("src_seq", "doc_id", "op").distinct()
     counts = d.groupBy("doc_id").agg(F.count(F.lit(1)).alias("messages"),
                                      F.count_if(F.col("op") == "update").alias("updates"))
     ranked = counts.orderBy(F.col("messages").desc(), F.col("doc_id").asc()).limit(top)
@@ -67,7 +67,8 @@ _IGNORED = ("update", "replace", "delete")
 
 def ignored_source_changes(spark: SparkSession, base: str) -> DataFrame:
     """Per document, the updates, replaces and deletes insert-only capture drops."""
-    d = CH.filter_operations(CH.decode(Catalog(spark, base).feed()), _IGNORED)
+    d = CH.filter_operations(CH.decode(Catalog(spark, base).feed()), _IGNORED).select(
+        "src_seq", "doc_id", "op").distinct()
     return d.groupBy("doc_id").agg(
         F.count_if(F.col("op") == "update").cast("long").alias("updates"),
         F.count_if(F.col("op") == "replace").cast("long").alias("replaces"),
@@ -96,37 +97,40 @@ def source_deletes_pending(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_feed_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Documents both exported and inserted through the feed."""
     cat = Catalog(spark, base)
-    ins = CH.filter_operations(CH.decode(cat.feed())).groupBy("doc_id").agg(
+    ins = CH.filter_operations(CH.decode(cat.feed())).select("src_seq", "doc_id").distinct().groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("inserts"), F.min("src_seq").alias("first_insert_seq"))
     return ins.join(cat.export().select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", "inserts", "first_insert_seq")
 
 
 def redelivered_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Identical message values delivered under different sequence numbers."""
-    msgs = CH.messages(Catalog(spark, base).feed()).where(F.col("msg_value").isNotNull())
-    groups = msgs.groupBy("msg_value").agg(F.min("src_seq").alias("first_seq"),
-                                           F.max("src_seq").alias("last_seq"),
+    """Identical message values delivered under different sequence numbers.
+
+    Values are told apart by their SHA-256 digest; only the first message of each
+    repeated one is read again, for its document id."""
+    sent = Catalog(spark, base).feed().where(F.col("msg_value").isNotNull())
+    digests = sent.select("src_seq", F.sha2("msg_value", 256).alias("digest")).distinct()
+    groups = digests.groupBy("digest").agg(F.min("src_seq").alias("first_seq"), F.max("src_seq").alias("last_seq"),
                                            F.count(F.lit(1)).alias("copies"))
-    repeated = groups.where(F.col("copies") >= 2)
-    ev = D.event_variant(F.col("msg_value"))
-    return repeated.select("first_seq", "last_seq", "copies",
-                           D.string_at(ev, "documentKey", "_id", "$oid").alias("doc_id"))
+    repeated = groups.where(F.col("copies") >= 2).drop("digest")
+    oid = D.string_at(D.event_variant(F.col("msg_value")), "documentKey", "_id", "$oid")
+    first = sent.join(repeated, sent["src_seq"] == repeated["first_seq"])
+    return first.select("first_seq", "last_seq", "copies", oid.alias("doc_id")).distinct()
 
 
 def conform_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Per staging column: inserted documents with the field present, and those
     whose value cannot be conformed to the column's type."""
     d = CH.inserted_documents(CH.decode(Catalog(spark, base).feed()))
-    m = d.select(D.as_map(F.col("document")).alias("m"))
+    m = d.select("src_seq", D.as_map(F.col("document")).alias("m"))
     types = D.staging_types()
-    aggs = []
+    flags = []
     for col, name in DOCUMENT_FIELDS.items():
         v = D.field_ci(F.col("m"), name)
         present = D.present(v)
-        bad = present & D.conform_value(v, types[col]).isNull()
-        aggs += [F.count_if(present).alias(f"p_{col}"), F.count_if(bad).alias(f"u_{col}")]
-    row = m.agg(*aggs)
+        flags += [present.alias(f"p_{col}"), (present & D.conform_value(v, types[col]).isNull()).alias(f"u_{col}")]
+    per_msg = m.select("src_seq", *flags).distinct()
+    row = per_msg.agg(*[F.count_if(F.col(c)).alias(c) for c in per_msg.columns if c != "src_seq"])
     stack = ", ".join(f"'{c}', p_{c}, u_{c}" for c in DOCUMENT_FIELDS)
     return row.select(F.expr(f"stack({len(DOCUMENT_FIELDS)}, {stack}) as (column_name, present, uncastable)"))
 
@@ -176,8 +180,8 @@ def running_prior_max(df: DataFrame, part: str, order: str, value: str, out: str
 
 def late_arrivals(spark: SparkSession, base: str, threshold_seconds: float = 600.0) -> DataFrame:
     """Messages whose time lags earlier messages of their partition by over ten minutes."""
-    msgs = CH.messages(Catalog(spark, base).feed()).select(
-        "src_seq", "kafka_partition", "kafka_offset", "kafka_ts")
+    msgs = Catalog(spark, base).feed().select(
+        "src_seq", "kafka_partition", "kafka_offset", "kafka_ts").distinct()
     with_prior = running_prior_max(msgs, "kafka_partition", "kafka_offset", "kafka_ts", "prior_max")
     lag = (F.unix_micros("prior_max") - F.unix_micros("kafka_ts")) / F.lit(1e6)
     return (with_prior.withColumn("lateness_seconds", lag)
@@ -357,7 +361,8 @@ def capture_lag(spark: SparkSession, base: str) -> DataFrame:
     """
     d = CH.well_formed(CH.decode(Catalog(spark, base).feed())).where(F.col("cluster_time").isNotNull())
     lag_us = F.unix_micros("kafka_ts") - F.unix_micros("cluster_time")
-    per_hour = d.select(F.window("kafka_ts", "1 hour")["start"].alias("window_start"), lag_us.alias("lag_us"))
+    per_hour = d.select("src_seq", F.window("kafka_ts", "1 hour")["start"].alias("window_start"),
+                        lag_us.alias("lag_us")).distinct()
     agg = per_hour.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("lag_us").alias("_sum"),
         F.min("lag_us").alias("_min"), F.max("lag_us").alias("_max"))

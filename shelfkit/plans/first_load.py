@@ -54,7 +54,7 @@ def book_table(spark: SparkSession, base: str, rejects_dir: str | None = None) -
     verdicts = C.primary_key(staged.select("src_seq", BOOK.key), [BOOK.key])
     rejected = C.rejected_rows(staged, verdicts)
     rejected.write.mode("append").parquet(rejects_dir or f"{work_dir(spark, 'book-rejects')}/rejected_rows")
-    dims = {d.name: N.dimension(staged, d) for d in BOOK.references}
+    dims = N.dimensions(staged, list(BOOK.references))
     books = N.entity(staged, BOOK, dims)
     return books.select(*[F.col(c) for c in [BOOK.key, *BOOK.carried]],
                         *[F.col(d.id_col).cast("int") for d in BOOK.references])

@@ -19,7 +19,7 @@ from shelfkit.plans.sql_text import ELIGIBLE_SQL
 from shelfkit.plans.validation import STAGING_QUARANTINE_SQL
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
-from shelfkit.sources.targets import REJECTS_TABLE, TableStore
+from shelfkit.sources.targets import TableStore
 from shelfkit.spec import BOOKS, Model
 
 
@@ -49,13 +49,44 @@ def repeat_load_noop(spark: SparkSession, base: str) -> DataFrame:
     return load(staged, store).report(spark)
 
 
+class RunStopped(RuntimeError):
+    """A recovery drill has stopped the run."""
+
+
+class StopAfterWrite:
+    """Stop a run once, right after ``table`` has been written for the
+    ``occurrence``-th time: a recovery drill between two table writes."""
+
+    def __init__(self, table: str, occurrence: int = 1):
+        self.table = table
+        self.left = occurrence
+
+    @property
+    def fired(self) -> bool:
+        return self.left <= 0
+
+    def __call__(self, table: str, rows: int) -> None:
+        if table == self.table and not self.fired:
+            self.left -= 1
+            if self.fired:
+                raise RunStopped(f"run stopped after writing {table}")
+
+
+def interrupted_load(staged: DataFrame, store: TableStore) -> None:
+    """A full load that stops between the dimensions and the books, then a second one."""
+    store.on_written = StopAfterWrite(store.model.dimensions[-1].name)
+    try:
+        load(staged, store)
+    except RunStopped:
+        store.on_written = None
+        load(staged, store)
+
+
 def recover_partial_load(spark: SparkSession, base: str) -> DataFrame:
     """Stop a load after the dimensions are written, rerun it to the end, and
     report each target's final row count."""
     store = seeded_store(spark, base, "recover")
-    staged = Catalog(spark, base).staged()
-    load(staged, store, tables=[d.name for d in BOOKS.dimensions])
-    load(staged, store)
+    interrupted_load(Catalog(spark, base).staged(), store)
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in BOOKS.table_names]
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -72,16 +103,9 @@ def initial_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extend_dimensions(spark: SparkSession, base: str) -> DataFrame:
-    """New members of the four dimensions with ids after the stored ones."""
-    cat = Catalog(spark, base)
-    eligible = C.eligible(cat.staged())
-    parts = []
-    for dim in BOOKS.dimensions:
-        fresh = new_members(eligible, cat.stored(dim.name), dim)
-        parts.append(fresh.select(F.lit(dim.name).alias("dimension"),
-                                  F.col(dim.id_col).cast("long").alias("member_id"),
-                                  F.col(dim.name_col).alias("member_name")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """New members of the four dimensions with ids after the largest in use."""
+    store = seeded_store(spark, base, "extend")
+    return new_members(C.eligible(Catalog(spark, base).staged()), store, list(BOOKS.dimensions))
 
 
 def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
@@ -101,15 +125,19 @@ def new_book_authors(spark: SparkSession, base: str) -> DataFrame:
     return result.added["book_author"].select("sku", F.col("author_id").cast("long"))
 
 
-_DIMS = [("author", "author_id", "author_name"), ("publisher", "publisher_id", "publisher_name"),
-         ("supplier", "supplier_id", "supplier_name"), ("category", "category_id", "category_name")]
+# Column, id, name and the stored table that refers to the id.
+_DIMS = [("author", "author_id", "author_name", "stored_book_author"),
+         ("publisher", "publisher_id", "publisher_name", "stored_book"),
+         ("supplier", "supplier_id", "supplier_name", "stored_book"),
+         ("category", "category_id", "category_name", "stored_book")]
 
 
-def _new_members_sql(col: str, id_col: str, name_col: str) -> str:
+def _new_members_sql(col: str, id_col: str, name_col: str, referrer: str) -> str:
     return f"""
 SELECT '{col}' AS dimension,
-  CAST((SELECT coalesce(max({id_col}), 0) FROM stored_{col}) + row_number() OVER (ORDER BY first_seq) AS BIGINT)
-    AS member_id,
+  CAST((SELECT coalesce(max({id_col}), 0)
+        FROM (SELECT {id_col} FROM stored_{col} UNION ALL SELECT {id_col} FROM {referrer}) ids)
+       + row_number() OVER (ORDER BY first_seq) AS BIGINT) AS member_id,
   {col} AS member_name
 FROM (SELECT {col}, min(src_seq) AS first_seq FROM elig GROUP BY {col}) m
 WHERE NOT EXISTS (SELECT 1 FROM stored_{col} s WHERE s.{name_col} IS NOT DISTINCT FROM m.{col})"""
@@ -193,15 +221,11 @@ WHERE w.rn = 1
 """
 
 
-
-
 def load_rejects_report(spark: SparkSession, base: str) -> DataFrame:
-    """Rows an incremental load wrote to its rejects table, per reason: a
-    monitor of a landing's quality (over-long strings, missing and repeated keys)."""
-    store = seeded_store(spark, base, "rejects")
-    load(Catalog(spark, base).staged(), store)
-    rejects = store.read(REJECTS_TABLE)
-    return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows an incremental load rejects, per reason: a monitor of a landing's
+    quality (over-long strings, missing and repeated keys)."""
+    verdicts = C.quarantine(Catalog(spark, base).staged())
+    return verdicts.where(F.col("status") == C.REJECTED).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 LOAD_REJECTS_REPORT_SQL = f"""

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shelfkit.operators.keys import anti_join, dense_number, first_rows, number_rows
 
 
-def test_bucketed_numbering_equals_global_ranking(spark):
+def test_numbering_in_ranges_equals_global_ranking(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("seq"))
-    bucketed = dense_number(df, "seq", "n", offset=10, rows_per_bucket=700)
+    ranged = dense_number(df, "seq", "n", offset=10, partitions=7)
     global_rank = df.withColumn("n", F.row_number().over(Window.orderBy("seq")) + 10)
-    assert sorted(map(tuple, bucketed.collect())) == sorted(map(tuple, global_rank.collect()))
+    assert sorted(map(tuple, ranged.collect())) == sorted(map(tuple, global_rank.collect()))
 
 
 def test_row_numbers_cover_repeated_rows(spark):
@@ -22,6 +22,13 @@ def test_row_numbers_cover_repeated_rows(spark):
     assert [r["k"] for r in by_n] == sorted(r[0] for r in rows)
 
 
+def test_groups_are_numbered_from_one(spark):
+    rows = [("hot", i) for i in range(500)] + [(g, i) for g in "abc" for i in range(3)]
+    out = number_rows(spark.createDataFrame(rows, "g string, k long"), ["k"], "n", partitions=5, group_col="g")
+    assert all(r["n"] == r["k"] + 1 for r in out.collect())
+    assert out.count() == len(rows)
+
+
 def test_first_rows_and_null_safe_anti_join(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b"), (5, None)],
                                "src_seq long, sku string")
