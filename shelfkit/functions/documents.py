@@ -7,6 +7,8 @@ number from a number and a string from an object, all JVM-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def _path(*keys: str) -> str:
     return "$" + "".join(f"['{k}']" for k in keys)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def vtype(v: Column) -> Column:
     """Type name of a variant value (``STRING``, ``OBJECT<...>``, ``VOID``...)."""
     return F.schema_of_variant(v)
@@ -40,9 +47,12 @@ def parse_json(text: Column) -> Column:
     first of two elements of an array; text behind the value, even such that closes
     the array, leaves the mark out of the second place or adds a third element.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == END_MARK) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    def first_if_whole(pair: Column) -> Column:
+        marked = F.try_variant_get(pair, "$[1]", "string") == END_MARK
+        return F.when(marked & F.try_variant_get(pair, "$[2]", "variant").isNull(),
+                      F.try_variant_get(pair, "$[0]", "variant"))
+
+    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))), first_if_whole)
 
 
 def event_variant(msg_value: Column) -> Column:
@@ -51,10 +61,9 @@ def event_variant(msg_value: Column) -> Column:
     A message is either an envelope ``{"schema": ..., "payload": "<event>"}``
     whose payload string holds the event, or the bare event itself.
     """
-    outer = parse_json(msg_value)
-    payload = string_at(outer, "payload")
-    has_payload = F.try_variant_get(outer, "$.payload", "variant").isNotNull()
-    return F.when(outer.isNull(), F.lit(None)).when(has_payload, parse_json(payload)).otherwise(outer)
+    return once(parse_json(msg_value), lambda outer: F.when(
+        F.try_variant_get(outer, "$.payload", "variant").isNotNull(),
+        parse_json(string_at(outer, "payload"))).otherwise(outer))
 
 
 def string_at(v: Column, *keys: str) -> Column:
@@ -129,14 +138,8 @@ def to_int(v: Column) -> Column:
 
 
 def conform_value(v: Column, data_type: str) -> Column:
-    u = unwrap_number(v)
-    if data_type == "string":
-        return to_string(u)
-    if data_type == "double":
-        return to_double(u)
-    if data_type == "int":
-        return to_int(u)
-    raise ValueError(data_type)
+    conform = {"string": to_string, "double": to_double, "int": to_int}[data_type]
+    return once(unwrap_number(v), conform)
 
 
 def staging_types() -> dict[str, str]:

@@ -19,6 +19,14 @@ from shelfkit.spec import DOCUMENT_FIELDS
 INSERT_ONLY = ("insert",)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a table with fewer splits than the cluster has cores over
+    all cores, so that a feed in one small file isn't parsed by one task.  A table
+    with more splits keeps them and isn't shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode(feed: DataFrame) -> DataFrame:
     """Decode each message: the event as a variant plus ``well_formed``,
     ``op``, ``doc_id``, ``document``, ``has_document`` and ``cluster_time``.
@@ -31,7 +39,7 @@ def decode(feed: DataFrame) -> DataFrame:
     on the decoded fields cannot be pushed below a generator, so each message
     is parsed exactly once however many later expressions use the event.
     """
-    parsed = feed.select("*", F.inline(F.array(F.struct(
+    parsed = spread(feed, "src_seq").select("*", F.inline(F.array(F.struct(
         D.event_variant(F.col("msg_value")).alias("event")))))
     op = D.string_at(F.col("event"), "operationType")
     oid = D.string_at(F.col("event"), "documentKey", "_id", "$oid")

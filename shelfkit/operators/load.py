@@ -137,9 +137,7 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
     store.declare(REJECTS_TABLE, T.StructType(
         list(model.staging.fields) + [T.StructField("reason", T.StringType())]))
     rejected = C.rejected_rows(staged, verdicts, model.order_col)
-    stored_rejects = store.read(REJECTS_TABLE)
-    store.append(REJECTS_TABLE, anti_join(rejected, stored_rejects, [
-        (model.order_col, model.order_col), ("reason", "reason")]))
+    store.append_new(REJECTS_TABLE, rejected, model.order_col, store.key_ranges(staged, model.order_col))
 
     eligible = C.eligible(staged, list(model.bounded), model.max_units)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,10 @@ from shelfkit.spec import BOOKS, Model
 REJECTS_TABLE = "rejected_rows"
 
 
+# Sequence numbers per subfolder of a table that is appended to by sequence number.
+RANGE_WIDTH = 1_000_000
+
+
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, in the schema's order and types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -39,13 +43,15 @@ class TableStore:
     loaded earlier; reads see those rows plus this store's appends, and the
     base path is never written.  ``on_written(table, rows)`` is called after
     each append; a caller can use it to report progress or to stop a run
-    between two writes.
+    between two writes.  ``range_width`` is the width of the key ranges that
+    :meth:`append_new` keeps apart; sparse keys need a larger one.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: Model = BOOKS,
                  on_written: Callable[[str, int], None] | None = None,
-                 base_tables: dict[str, str] | None = None):
+                 base_tables: dict[str, str] | None = None, range_width: int = RANGE_WIDTH):
         self.spark = spark
+        self.range_width = range_width
         self.root = root.rstrip("/")
         self.model = model
         self.on_written = on_written
@@ -69,9 +75,12 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    def _path_exists(self, path: str) -> bool:
+        fs, hpath = self._fs_path(path)
+        return bool(fs.exists(hpath))
+
     def exists(self, table: str) -> bool:
-        fs, path = self._fs_path(self.path(table))
-        return bool(fs.exists(path))
+        return self._path_exists(self.path(table))
 
     def create(self, table: str) -> None:
         """Create an empty table with its declared schema unless it exists."""
@@ -124,6 +133,35 @@ class TableStore:
             self.on_written(table, n)
         return n, added
 
+    def range_of(self, key: str) -> Column:
+        return F.floor(F.col(key) / F.lit(self.range_width))
+
+    def key_ranges(self, rows: DataFrame, key: str) -> list[int]:
+        """The ranges that the rows' keys fall in, one number each."""
+        return [r[0] for r in rows.select(self.range_of(key)).distinct().collect()]
+
+    def append_new(self, table: str, rows: DataFrame, key: str, ranges: list[int]) -> int:
+        """Append the rows whose ``key`` (a sequence number) the table lacks.
+
+        The table is kept in subfolders per range of ``range_width`` keys, and
+        only ``ranges``, those that the rows fall in (:meth:`key_ranges`), are
+        read.  So the work of a small append doesn't grow with the table.
+        """
+        tag = f"append_{uuid.uuid4().hex}"
+        known = [path for path in (f"{self.path(table)}/key_range={r}" for r in ranges) if self._path_exists(path)]
+        if known:
+            keys = (self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", "true")
+                    .parquet(*known).select(F.col(key).alias("_known")))
+            rows = rows.join(keys, F.col(key) == F.col("_known"), "left_anti")
+        observed = Observation(tag)
+        (conform_to(rows, self.schema(table)).observe(observed, F.count(F.lit(1)).alias("rows"))
+         .withColumn("key_range", self.range_of(key)).write.mode("append").partitionBy("key_range")
+         .parquet(self.path(table)))
+        n = int(observed.get.get("rows") or 0)
+        if self.on_written is not None:
+            self.on_written(table, n)
+        return n
+
     def row_count(self, table: str) -> int:
         return self.read(table).count()
 
@@ -144,13 +182,17 @@ class JdbcStore(TableStore):
 
     def exists(self, table: str) -> bool:
         try:
-            self.read(table).schema
+            self.spark.read.jdbc(self.url, table, properties=self.properties)
             return True
         except Exception:
             return False
 
     def create(self, table: str) -> None:
-        return None
+        """Tables are declared in the database beforehand, see ``create_table_sql``."""
+
+    def append_new(self, table: str, rows: DataFrame, key: str, ranges: list[int]) -> int:
+        known = self.read(table).where(self.range_of(key).isin(ranges)).select(F.col(key).alias("_known"))
+        return self.append(table, rows.join(known, F.col(key) == F.col("_known"), "left_anti"))[0]
 
     def read(self, table: str) -> DataFrame:
         df = self.spark.read.jdbc(self.url, table, properties=self.properties)
