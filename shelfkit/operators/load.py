@@ -134,8 +134,7 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
     key = model.entity.key
     verdicts = C.quarantine(staged, key=key, order_col=model.order_col,
                             columns=list(model.bounded), max_units=model.max_units)
-    store.declare(REJECTS_TABLE, T.StructType(
-        list(model.staging.fields) + [T.StructField("reason", T.StringType())]))
+    store.declare(REJECTS_TABLE, model.rejects)
     rejected = C.rejected_rows(staged, verdicts, model.order_col)
     store.append_new(REJECTS_TABLE, rejected, model.order_col, store.key_ranges(staged, model.order_col))
 

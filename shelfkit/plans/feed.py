@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfkit.functions import documents as D
@@ -144,6 +144,27 @@ def changed_fields_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("removed")).cast("long").alias("removed"))
 
 
+# Kinds of JSON value by the type that the parser gives them; other types are numbers.
+JSON_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+
+def document_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the exported and the inserted or replaced documents, the kinds
+    of value it takes, in how many documents, and when it was first and last seen."""
+    def fields(doc_map: Column) -> Column:
+        kinds = F.create_map(*[F.lit(x) for pair in JSON_KINDS.items() for x in pair])
+        return F.transform(F.map_entries(doc_map), lambda e: F.struct(e["key"].alias("field"), F.coalesce(
+            kinds[F.regexp_extract(D.vtype(e["value"]), "^[A-Z]+", 0)], F.lit("number")).alias("kind")))
+
+    cat = Catalog(spark, base)
+    sent = CH.filter_operations(CH.decode(cat.feed()), ("insert", "replace")).where("has_document").select(
+        "src_seq", F.col("kafka_ts").alias("seen"), fields(F.col("document_map")).alias("fields")).distinct()
+    exported = cat.export().select(F.col("exported_at").alias("seen"),
+                                   fields(D.as_map(D.parse_json(F.col("doc_json")))).alias("fields"))
+    return sent.drop("src_seq").unionByName(exported).select("seen", F.inline("fields")).groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("documents"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+
 def partition_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition: rows, distinct messages, replays, offset and time range."""
     feed = Catalog(spark, base).feed()
@@ -383,3 +404,15 @@ SELECT window_start, count(*) AS messages,
        CAST(sum(lag_us) AS DOUBLE) / count(*) / 1e6 AS avg_lag_seconds,
        min(lag_us) / 1e6 AS min_lag_seconds, max(lag_us) / 1e6 AS max_lag_seconds
 FROM l GROUP BY window_start"""
+
+DOCUMENT_FIELD_PROFILE_SQL = f"""WITH {EVENTS_CTE},
+docs AS (SELECT kafka_ts AS seen, json_extract(ev, '$.fullDocument') AS d FROM events
+         WHERE well_formed AND op IN ('insert', 'replace') AND has_document
+         UNION ALL SELECT exported_at, CAST(doc_json AS JSON) FROM catalog_export
+         WHERE json_valid(doc_json) AND json_type(doc_json) = 'OBJECT'),
+f AS (SELECT seen, d, unnest(json_keys(d)) AS field FROM docs),
+k AS (SELECT seen, field, json_type(d, '$."' || field || '"') AS typ FROM f)
+SELECT field, CASE typ WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                       WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind,
+       count(*) AS documents, min(seen) AS first_seen, max(seen) AS last_seen
+FROM k GROUP BY ALL"""

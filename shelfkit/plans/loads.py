@@ -19,8 +19,8 @@ from shelfkit.plans.sql_text import ELIGIBLE_SQL
 from shelfkit.plans.validation import STAGING_QUARANTINE_SQL
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
-from shelfkit.sources.targets import TableStore
-from shelfkit.spec import BOOKS, Model
+from shelfkit.sources.targets import REJECTS_TABLE, TableStore
+from shelfkit.spec import BOOKS, STAGING, Model, declared_columns
 
 
 def seeded_store(spark: SparkSession, base: str, label: str, model: Model = BOOKS,
@@ -92,14 +92,37 @@ def recover_partial_load(spark: SparkSession, base: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def books_with_ids(store: TableStore) -> DataFrame:
+    ids = [F.col(d.id_col).cast("int") for d in BOOKS.entity.references]
+    return store.read("book").select("sku", "title", "sale_price", *ids)
+
+
 def initial_load(spark: SparkSession, base: str) -> DataFrame:
     """First load into six empty targets; the book target with ids from 1."""
     store = TableStore(spark, work_dir(spark, "initial"), BOOKS)
     store.create_all()
     load(Catalog(spark, base).staged(), store)
-    books = store.read("book")
-    return books.select("sku", "title", "sale_price", F.col("publisher_id").cast("int"),
-                        F.col("supplier_id").cast("int"), F.col("category_id").cast("int"))
+    return books_with_ids(store)
+
+
+def declare_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Create the staging table and the six targets, land the staged rows that fit
+    (the others go to a rejects table), and report every declared column with the
+    number of its values.  The same declarations give the database's DDL."""
+    store = TableStore(spark, work_dir(spark, "declared"), BOOKS)
+    store.declare(STAGING, BOOKS.staging)
+    store.declare(REJECTS_TABLE, BOOKS.rejects)
+    store.create_all()
+    staged = Catalog(spark, base).staged()
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > BOOKS.max_units, F.lit(False)) for c in BOOKS.bounded])
+    _, landed = store.append(STAGING, staged.where(~too_long))
+    store.append(REJECTS_TABLE, staged.where(too_long).withColumn("reason", F.lit("too_long")))
+    filled = landed.agg(*[F.count(c).alias(c) for c in landed.columns]).first()
+    rows = [(table, c.name, i, c.data_type, c.max_length, c.is_key, c.parent,
+             filled[c.name] if table == STAGING else 0)
+            for table in [STAGING, *BOOKS.table_names] for i, c in enumerate(declared_columns(BOOKS, table), 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
+                                       "max_length int, is_key boolean, parent_table string, filled bigint")
 
 
 def extend_dimensions(spark: SparkSession, base: str) -> DataFrame:

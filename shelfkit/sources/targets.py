@@ -56,10 +56,11 @@ class TableStore:
         self.model = model
         self.on_written = on_written
         self.base_tables = dict(base_tables or {})
+        self.folders: dict[str, str] = {}
         self.extra_schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return self.folders.get(table, f"{self.root}/{table}")
 
     def schema(self, table: str) -> T.StructType:
         if table in self.extra_schemas:
@@ -108,8 +109,12 @@ class TableStore:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Start a table from ``df``, e.g. a copy of other targets."""
-        conform_to(df, self.schema(table)).write.mode("overwrite").parquet(f"{self.path(table)}/seed")
+        """Make ``df``, already computed, the whole content of a table.  It is written
+        to a new folder that the store reads from then on; older rows stay where they are."""
+        path = f"{self.root}/{table}-{uuid.uuid4().hex}"
+        conform_to(df, self.schema(table)).write.parquet(path)
+        self.base_tables.pop(table, None)
+        self.folders[table] = path
 
     def append(self, table: str, rows: DataFrame) -> tuple[int, DataFrame]:
         """Append ``rows`` by column name; returns the count and the appended rows.

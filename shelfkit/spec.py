@@ -11,6 +11,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+# Name of the staging table where it is declared beside the targets.
+STAGING = "staging"
+
 # Flat staging table: the ordering column, then the seventeen cleaned columns.
 STAGING_SCHEMA = T.StructType([
     T.StructField("src_seq", T.LongType(), False),
@@ -121,6 +124,11 @@ class Model:
     bounded: tuple[str, ...] = field(default=tuple(BOUNDED_COLUMNS))
     max_units: int = MAX_UNITS
 
+    @property
+    def rejects(self) -> T.StructType:
+        """Staged rows that a load refuses, with the reason."""
+        return T.StructType([*self.staging.fields, T.StructField("reason", T.StringType())])
+
     def dimension(self, name: str) -> Dimension:
         for d in self.dimensions:
             if d.name == name:
@@ -169,40 +177,52 @@ BOOKS = Model(
 )
 
 
+@dataclass(frozen=True)
+class DeclaredColumn:
+    """A column as a database declares it."""
+    name: str
+    data_type: str
+    max_length: int | None
+    is_key: bool
+    parent: str | None
+
+
+def declared_columns(model: Model, table: str) -> list[DeclaredColumn]:
+    """The columns of the staging table or a target: surrogate keys are ``int``,
+    strings bounded except for the description."""
+    ids = {d.id_col: d.name for d in model.dimensions}
+    if table == STAGING:
+        schema, keys, parents = model.staging, [], {}
+    elif table == model.entity.name:
+        schema, keys = model.entity.schema, [model.entity.key]
+        parents = {d.id_col: d.name for d in model.entity.references}
+    elif table in [d.name for d in model.dimensions]:
+        schema, keys, parents = model.schema_of(table), [model.dimension(table).id_col], {}
+    else:
+        br = next(b for b in model.bridges if b.name == table)
+        schema, keys = br.schema, [br.entity.key, br.dimension.id_col]
+        parents = {br.entity.key: br.entity.name, br.dimension.id_col: br.dimension.name}
+    names = [*model.bounded, *[d.name_col for d in model.dimensions]]
+    return [DeclaredColumn(f.name, "int" if f.name in ids else f.dataType.simpleString(),
+                           model.max_units if f.name in names else None, f.name in keys, parents.get(f.name))
+            for f in schema.fields]
+
+
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INT", "double": "FLOAT"}
 
 
 def create_table_sql(model: Model, table: str, bounded_type: str = "NVARCHAR({n})",
                      text_type: str = "NVARCHAR(MAX)") -> str:
-    """``CREATE TABLE`` for a target in a database, created before the first load.
-
-    Bounded strings get ``bounded_type`` with the model's limit, the unbounded
-    description ``text_type``; key columns are NOT NULL and form the primary
-    key, and foreign keys point at the dimensions and the entity.
-    """
-    schema = model.schema_of(table)
-    bounded = bounded_type.format(n=model.max_units)
-    if table == model.entity.name:
-        keys = [model.entity.key]
-        refs = [(d.id_col, d.name, d.id_col) for d in model.entity.references]
-    elif any(b.name == table for b in model.bridges):
-        br = next(b for b in model.bridges if b.name == table)
-        keys = [br.entity.key, br.dimension.id_col]
-        refs = [(br.entity.key, br.entity.name, br.entity.key),
-                (br.dimension.id_col, br.dimension.name, br.dimension.id_col)]
-    else:
-        dim = model.dimension(table)
-        keys, refs = [dim.id_col], []
-    is_dimension = table in [d.name for d in model.dimensions]
+    """``CREATE TABLE`` for the staging table or a target in a database, before the
+    first load.  Bounded strings get ``bounded_type`` with the model's limit, others
+    ``text_type``; foreign keys point at the dimensions and the entity."""
+    columns = declared_columns(model, table)
     lines = []
-    for f in schema.fields:
-        kind = f.dataType.simpleString()
-        if kind == "string":
-            limited = is_dimension or f.name in keys or f.name in model.bounded
-            sql_type = bounded if limited else text_type
-        else:
-            sql_type = _SQL_TYPES[kind]
-        lines.append(f"  {f.name} {sql_type}{' NOT NULL' if f.name in keys else ''}")
-    lines.append(f"  PRIMARY KEY ({', '.join(keys)})")
-    lines += [f"  FOREIGN KEY ({col}) REFERENCES {parent} ({parent_col})" for col, parent, parent_col in refs]
+    for c in columns:
+        text = bounded_type.format(n=c.max_length) if c.max_length else text_type
+        lines.append(f"  {c.name} {_SQL_TYPES.get(c.data_type, text)}{' NOT NULL' if c.is_key else ''}")
+    keys = [c.name for c in columns if c.is_key]
+    if keys:
+        lines.append(f"  PRIMARY KEY ({', '.join(keys)})")
+    lines += [f"  FOREIGN KEY ({c.name}) REFERENCES {c.parent} ({c.name})" for c in columns if c.parent]
     return f"CREATE TABLE {table} (\n" + ",\n".join(lines) + "\n)"

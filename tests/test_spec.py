@@ -2,7 +2,7 @@
 
 import duckdb
 
-from shelfkit.spec import BOOKS, create_table_sql
+from shelfkit.spec import BOOKS, STAGING, create_table_sql
 
 
 def test_declared_tables_carry_keys_and_bounds():
@@ -19,7 +19,7 @@ def test_declared_tables_carry_keys_and_bounds():
 
 def test_declared_tables_create_in_a_database_and_enforce_keys():
     con = duckdb.connect()
-    for table in BOOKS.table_names:
+    for table in [STAGING, *BOOKS.table_names]:
         con.execute(create_table_sql(BOOKS, table, bounded_type="VARCHAR({n})", text_type="VARCHAR"))
     con.execute("INSERT INTO author VALUES (1, 'An')")
     try:
@@ -27,3 +27,9 @@ def test_declared_tables_create_in_a_database_and_enforce_keys():
         raise AssertionError("a link to a missing book was accepted")
     except duckdb.ConstraintException:
         pass
+
+
+def test_staging_is_declared_without_keys():
+    staging = create_table_sql(BOOKS, STAGING)
+    assert "KEY" not in staging and "NOT NULL" not in staging
+    assert "src_seq BIGINT" in staging and "title NVARCHAR(255)" in staging and "description NVARCHAR(MAX)" in staging
