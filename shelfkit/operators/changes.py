@@ -10,10 +10,11 @@ messages (same value, new ``src_seq``) are separate messages and are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfkit.functions import documents as D
+from shelfkit.session import materialize
 from shelfkit.spec import DOCUMENT_FIELDS
 
 INSERT_ONLY = ("insert",)
@@ -173,8 +174,16 @@ _RESETS = ("delete", "replace")
 _CREATES = ("insert", "update")
 
 
-def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Current state of every document after applying the feed over the export.
+# Parts that the events of one document are dealt over where they meet its last reset.
+HOT_PARTS = 32
+
+# Parts of the current-documents table, the unit that a merge rewrites.
+TABLE_PARTS = 64
+
+
+def apply_changes(decoded: DataFrame, export: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """State of every document after applying events over earlier documents: an
+    export, or what this function returned for the events before.
 
     Events apply in ``src_seq`` order per document: insert sets the document
     unless it exists; replace sets it; update sets ``updatedFields`` and drops
@@ -193,10 +202,11 @@ def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, s
       per (document, field) before any join.
 
     ``fields`` maps output columns to document field names; only those fields
-    (matched ignoring case, the exact spelling first) are carried.  Returns
-    ``doc_id``, the conformed columns and ``last_src_seq``.
+    (matched ignoring case) are carried.  Returns ``doc_id``, ``doc_json`` with
+    those fields and ``last_src_seq``.
     """
-    from shelfkit.session import materialize
+    if "last_src_seq" not in export.columns:
+        export = export.withColumn("last_src_seq", F.lit(None).cast("long"))
     ev = materialize(well_formed(decoded).select(
         "doc_id", "src_seq", "op", "has_document", F.to_json("document").alias("doc_json"),
         F.to_json(F.try_variant_get(F.col("event"), "$.updateDescription", "variant")).alias("upd_json")))
@@ -206,12 +216,14 @@ def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, s
         F.max_by(F.struct("src_seq", "op"), "src_seq").alias("_a"))
     anchors = anchors.select("doc_id", F.col("_a.src_seq").alias("a_seq"), F.col("_a.op").alias("a_op"))
 
-    creators = ev.where(F.col("op").isin(*_CREATES) & F.col("has_document")).select("doc_id", "src_seq")
-    after = creators.join(anchors.select("doc_id", "a_seq"), "doc_id", "left").where(
+    creators = ev.where(F.col("op").isin(*_CREATES) & F.col("has_document")).select(
+        "doc_id", "src_seq", F.pmod("src_seq", F.lit(HOT_PARTS)).cast("int").alias("_part"))
+    resets = anchors.select("doc_id", "a_seq", F.explode(F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).alias("_part"))
+    after = creators.join(resets, ["doc_id", "_part"], "left").where(
         F.col("src_seq") > F.coalesce(F.col("a_seq"), F.lit(-1)))
     first_creator = after.groupBy("doc_id").agg(F.min("src_seq").alias("c_seq"))
 
-    exported = export.select("doc_id", F.lit(True).alias("exported"))
+    exported = export.select("doc_id", F.lit(True).alias("exported"), F.col("last_src_seq").alias("_before"))
     ids = ev.select("doc_id").unionByName(export.select("doc_id")).distinct()
     b = (ids.join(anchors, "doc_id", "left").join(exported, "doc_id", "left")
          .join(first_creator, "doc_id", "left"))
@@ -220,7 +232,7 @@ def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, s
                 .otherwise(F.col("c_seq")))
     from_export = F.col("a_op").isNull() & F.col("exported").isNotNull()
     bases = b.select("doc_id", base_seq.cast("long").alias("base_seq"),
-                     F.coalesce(from_export, F.lit(False)).alias("from_export"))
+                     F.coalesce(from_export, F.lit(False)).alias("from_export"), "_before")
     bases = bases.where(F.col("from_export") | F.col("base_seq").isNotNull())
 
     event_docs = ev.select(F.col("src_seq").alias("_bs"), F.col("doc_json").alias("_ev_doc"))
@@ -248,17 +260,51 @@ def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, s
         F.max_by(F.struct("value", "removed"), "prio").alias("_f"))
     final = final.where(~F.col("_f.removed")).select("doc_id", "key", F.col("_f.value").alias("value"))
 
-    picks = []
-    for col, name in fields.items():
-        order = F.when(F.lower("key") == name.lower(),
-                       F.struct((F.col("key") != F.lit(name)).alias("_not_exact"), F.col("key")))
-        picks.append(F.min_by("value", order).alias(col))
-    chosen = final.groupBy("doc_id").agg(*picks)
-
+    # The names kept hold letters, digits and underscores only, so they need no escapes.
+    member = F.concat(F.lit('"'), F.col("key"), F.lit('":'), F.col("value"))
+    texts = final.groupBy("doc_id").agg(F.concat(
+        F.lit("{"), F.array_join(F.collect_list(member), ","), F.lit("}")).alias("doc_json"))
     upd_max = ev.where(F.col("op") == "update").groupBy("doc_id").agg(F.max("src_seq").alias("_um"))
-    out = bases.join(chosen, "doc_id", "left").join(upd_max, "doc_id", "left")
-    last_seq = F.when(F.col("_um") > F.coalesce(F.col("base_seq"), F.lit(-1)),
-                      F.col("_um")).otherwise(F.col("base_seq"))
-    types = D.staging_types()
-    conformed = [D.conform_value(D.parse_json(F.col(c)), types[c]).alias(c) for c in fields]
-    return out.select("doc_id", *conformed, last_seq.alias("last_src_seq"))
+    out = bases.join(texts, "doc_id", "left").join(upd_max, "doc_id", "left")
+    last_seq = (F.when(F.col("_um") > F.coalesce(F.col("base_seq"), F.lit(-1)), F.col("_um"))
+                .when(F.col("from_export"), F.col("_before")).otherwise(F.col("base_seq")))
+    return out.select("doc_id", F.coalesce("doc_json", F.lit("{}")).alias("doc_json"), last_seq.alias("last_src_seq"))
+
+
+def conformed_documents(states: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """``doc_id``, the conformed ``fields`` and ``last_src_seq`` of document states."""
+    docs = states.withColumn("document", D.parse_json(F.col("doc_json")))
+    return conform(docs, fields=fields).select("doc_id", *fields, "last_src_seq")
+
+
+def current_documents(decoded: DataFrame, export: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Current documents after the feed is applied over the export."""
+    return conformed_documents(apply_changes(decoded, export, fields), fields)
+
+
+def merge_changes(decoded: DataFrame, table: str, fields: dict[str, str], export: DataFrame | None = None,
+                  parts: int = TABLE_PARTS) -> None:
+    """Merge events into the current-documents table at the path ``table``; with an
+    ``export``, start the table from it.
+
+    Documents are dealt over ``parts`` folders by their id, and only those with
+    changed documents are read and rewritten.  Each folder also holds a row without
+    an id, so that it is rewritten even when its last document has been deleted.
+    Later calls take later events, with the same ``parts``.
+    """
+    spark = decoded.sparkSession
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
+    touched = list(range(parts))
+    if export is None:
+        touched = [r[0] for r in well_formed(decoded).select(part).distinct().collect()]
+        export = read_states(spark, table).where(F.col("part").isin(touched))
+    states = materialize(apply_changes(decoded, export, fields).withColumn("part", part))
+    marks = spark.createDataFrame([(p,) for p in touched], "part int")
+    (states.unionByName(marks, allowMissingColumns=True).repartition("part").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table))
+
+
+def read_states(spark: SparkSession, table: str) -> DataFrame:
+    """The documents of a table written by :func:`merge_changes`."""
+    schema = "doc_id string, doc_json string, last_src_seq long, part int"
+    return spark.read.schema(schema).parquet(table).where(F.col("doc_id").isNotNull())

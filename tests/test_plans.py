@@ -49,3 +49,8 @@ def test_hot_key_is_not_windowed(spark):
         assert "Window" not in plan
     assert winners.where("sku = 'HOT'").collect()[0]["src_seq"] == 0
     assert verdicts.where("status = 'accepted'").count() == 2001
+
+
+@pytest.mark.parametrize("name", ["decode_change_event", "insert_only_filter", "conform_schema", "hot_documents"])
+def test_message_texts_are_not_sorted(spark, data_root, name):
+    assert "SortAggregate" not in physical(getattr(feed, name)(spark, folder(data_root, "sf0.001")))

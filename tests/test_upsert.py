@@ -4,10 +4,12 @@ import json
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 
 from shelfkit.operators import changes as CH
+from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
-from tests.conftest import folder
+from tests.conftest import folder, rows_of
 
 PLAIN = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
 FIELDS = {"sku": "SKU", "sale_price": "Gia_Moi", "review_count": "Review_Count"}
@@ -85,6 +87,17 @@ def as_int(v):
     return int(d) if d is not None and d == int(d) and -2**31 <= d < 2**31 else None
 
 
+def test_merging_in_two_parts_equals_one(spark, data_root):
+    cat = Catalog(spark, folder(data_root, "odd"))
+    feed, table = cat.feed(), f"{work_dir(spark, 'two-parts')}/documents"
+    middle = feed.selectExpr("percentile(src_seq, 0.5)").first()[0]
+    CH.merge_changes(CH.decode(feed.where(F.col("src_seq") <= middle)), table, FIELDS, cat.export())
+    CH.merge_changes(CH.decode(feed.where(F.col("src_seq") > middle)), table, FIELDS)
+    got = CH.conformed_documents(CH.read_states(spark, table), FIELDS)
+    want = CH.current_documents(CH.decode(feed), cat.export(), FIELDS)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_current_documents_match_sequential_fold(spark, data_root):
     base = folder(data_root, "odd")
     state, last = sequential(base)
