@@ -96,8 +96,8 @@ def compare_tile(home: np.ndarray, home_nodes: np.ndarray, visitors: np.ndarray,
         rows, columns = rows[keep], columns[keep]
         counts[start:start + STRIP] += np.bincount(
             rows, copies[columns], minlength=min(STRIP, len(home) - start)).astype(np.int64)
-        ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-        for a, b in zip([0, *ends[:-1]], ends, strict=True):
+        begins, ends = np.flatnonzero(np.diff(rows, prepend=-1)), np.flatnonzero(np.diff(rows, append=-1)) + 1
+        for a, b in zip(begins, ends, strict=True):
             met = np.unique(label[columns[a:b]])
             if len(met) > 1:
                 label[np.isin(label, met)] = met[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfkit.llm.archives import read_archives, write_archives
 from shelfkit.llm.chat_windows import escape, format_windows, read_windows, unescape
-from shelfkit.llm.metric_join import link_vectors
+from shelfkit.llm.metric_join import compare_tile, link_vectors
 from shelfkit.llm.source_mix import mix_sources
 from shelfkit.llm.url_reputation import Rule, filter_urls
 
@@ -91,6 +91,12 @@ def test_linked_vectors_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_tile_without_matches_links_nothing():
+    home, visitors = np.eye(4)[:2], np.eye(4)[2:]
+    counts, label = compare_tile(home, np.arange(2), visitors, np.arange(2, 4), np.ones(2, np.int64), 0.9)[:2]
+    assert counts.tolist() == [0, 0] and label.tolist() == [0, 1]
+
+
 def test_archives_read_back(spark, tmp_path):
     html = ["<p>é</p>", "", None, "same", "same", "x\r\n\r\n" * 500, "same"]
     rows = [(i, None if i == 1 else f"http://a.b/{i}\r\nX: y", h) for i, h in enumerate(html)] + [(6, "http://a.b/6", "same")]
