@@ -77,12 +77,13 @@ def _placed(pivots: dict[int, np.ndarray], min_cosine: float):
     return rows
 
 
-def compare_tile(home: np.ndarray, home_nodes: np.ndarray, visitors: np.ndarray, nodes: np.ndarray,
-                 copies: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each home vector, how many rows it is linked with, itself included; and
-    for each visitor, the smallest node it is connected with inside the tile."""
+def compare_tile(home: np.ndarray, visitors: np.ndarray, copies: np.ndarray,
+                 min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each home vector, how many rows among the visitors it is linked with; for
+    each visitor, the first visitor it is connected with inside the tile; and the
+    same for each home vector, or -1 if it is linked with none."""
     counts = np.zeros(len(home), np.int64)
-    label = np.arange(len(nodes))
+    label, met_first = np.arange(len(visitors)), np.full(len(home), -1)
     rough_home, rough_visitors = home.astype(np.float32), visitors.astype(np.float32).T
     for start in range(0, len(home), STRIP):
         near = rough_home[start:start + STRIP] @ rough_visitors
@@ -97,11 +98,12 @@ def compare_tile(home: np.ndarray, home_nodes: np.ndarray, visitors: np.ndarray,
         counts[start:start + STRIP] += np.bincount(
             rows, copies[columns], minlength=min(STRIP, len(home) - start)).astype(np.int64)
         begins, ends = np.flatnonzero(np.diff(rows, prepend=-1)), np.flatnonzero(np.diff(rows, append=-1)) + 1
+        met_first[start + rows[begins]] = columns[begins]
         for a, b in zip(begins, ends, strict=True):
             met = np.unique(label[columns[a:b]])
             if len(met) > 1:
                 label[np.isin(label, met)] = met[0]
-    return counts, label
+    return counts, label, np.where(met_first < 0, -1, label[met_first])
 
 
 def _tile_rows(min_cosine: float):
@@ -114,13 +116,15 @@ def _tile_rows(min_cosine: float):
                              "low": pa.array([], pa.int64())})
         vectors = _matrix(table["packed"].combine_chunks())
         nodes = table["node"].to_numpy()
-        counts, label = compare_tile(vectors[home], nodes[home], vectors[guests], nodes[guests],
-                                     table["copies"].to_numpy()[guests], min_cosine)
+        counts, label, first = compare_tile(vectors[home], vectors[guests], table["copies"].to_numpy()[guests],
+                                            min_cosine)
         joined = np.flatnonzero(label != np.arange(len(label)))
+        # A cell's visitors may be cut into several tiles; the home vectors, which meet them all, connect these.
+        low = pa.array(nodes[guests][first], mask=(first < 0) | (nodes[guests][first] == nodes[home]))
         return pa.table({
             "node": np.concatenate([nodes[home], nodes[guests][joined]]),
             "links": np.concatenate([counts, np.zeros(len(joined), np.int64)]),
-            "low": pa.concat_arrays([pa.nulls(len(home), pa.int64()), pa.array(nodes[guests][label[joined]])])})
+            "low": pa.concat_arrays([low, pa.array(nodes[guests][label[joined]])])})
     return rows
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfkit.llm import metric_join
 from shelfkit.llm.archives import read_archives, write_archives
 from shelfkit.llm.chat_windows import escape, format_windows, read_windows, unescape
 from shelfkit.llm.metric_join import compare_tile, link_vectors
@@ -72,6 +73,15 @@ def test_urls_by_rule_then_by_reputation(spark):
         ("rare.net", "/", None, "allow")]
 
 
+def brute_force_links(x):
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = x @ x.T >= 0.9
+    label = np.arange(len(x))
+    for _ in label:
+        label = np.array([label[row].min() for row in linked])
+    return {i: (int(linked[i].sum()) - 1, int(label[i])) for i in range(len(x))}
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
@@ -79,22 +89,27 @@ def test_linked_vectors_match_brute_force(spark):
     odd = [None, [], [0.0] * 8, [float("nan")] * 8, [None] + [1.0] * 7, [1.0, 2.0]]
     df = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
     found = {r.vec_id: r for r in link_vectors(df).collect()}
-    x = np.array(vectors)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    linked = x @ x.T >= 0.9
-    label = np.arange(len(x))
-    for _ in label:
-        label = np.array([label[row].min() for row in linked])
-    expected = {i: (int(linked[i].sum()) - 1, int(label[i])) for i in range(len(x))}
-    expected |= {len(x) + i: (0, len(x) + i) for i in range(len(odd))}
+    expected = brute_force_links(np.array(vectors))
+    expected |= {len(vectors) + i: (0, len(vectors) + i) for i in range(len(odd))}
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == expected
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_links_hold_across_the_parts_of_cut_cells(spark, monkeypatch):
+    for name, value in {"CELL_VECTORS": 60, "TILE_HOME": 7, "TILE_VISITORS": 9}.items():
+        monkeypatch.setattr(metric_join, name, value)
+    rng = np.random.default_rng(5)
+    pairs, group = rng.normal(size=(40, 8)), rng.normal(size=8)
+    x = np.concatenate([pairs, pairs + 0.05 * rng.normal(size=(40, 8)), group + 0.2 * rng.normal(size=(50, 8))])
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()}
+    assert found == brute_force_links(x)
+
+
 def test_tile_without_matches_links_nothing():
     home, visitors = np.eye(4)[:2], np.eye(4)[2:]
-    counts, label = compare_tile(home, np.arange(2), visitors, np.arange(2, 4), np.ones(2, np.int64), 0.9)[:2]
-    assert counts.tolist() == [0, 0] and label.tolist() == [0, 1]
+    counts, label, first = compare_tile(home, visitors, np.ones(2, np.int64), 0.9)
+    assert counts.tolist() == [0, 0] and label.tolist() == [0, 1] and first.tolist() == [-1, -1]
 
 
 def test_archives_read_back(spark, tmp_path):
