@@ -2,8 +2,8 @@
 
 Boilerplate (menus, notices, footers) repeats over the documents of a host.
 Lines are hashed in a normal form, the distinct texts holding each line are
-counted per host, and a line in more texts than the limit is removed from all
-but the first.  A document that loses most of its words and has too few left is
+counted per host, and a line in more than a given share of them is removed from
+all but the first.  A document that loses most of its words and has too few left is
 rejected.  Exact copies
 of a text count once, so copies do not turn a good text into boilerplate.
 """
@@ -23,8 +23,9 @@ from shelfkit.session import Workspace, broadcast_if_small
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-# Distinct texts of one host that may hold a line.
-MAX_TEXTS_PER_LINE = 20
+# Share of a host's distinct texts that may hold a line, and how many always may.
+MAX_TEXTS_PERCENT = 5
+MAX_TEXTS_PER_LINE = 5
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -94,17 +95,22 @@ def _text_lines(text: Column) -> Column:
 def shared_lines(docs: DataFrame, work: Workspace, max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """``(host, text_id, lines, lost_words)`` of each text that loses lines.
 
-    ``docs`` has ``doc_id``, ``host``, ``text_id`` and ``text``.  Blank lines are
-    never counted or removed.
+    ``docs`` has ``doc_id``, ``host``, ``text_id`` and ``text``.  A line is removed
+    if it stands in more than ``MAX_TEXTS_PERCENT`` of a host's texts and in more than
+    ``max_texts``.  Blank lines are never counted or removed.
     """
     lines = work.save(
         docs.select("host", "text_id", "doc_id", F.posexplode(_text_lines(F.col("text"))).alias("place", "at"))
         .where("at.words > 0").groupBy("host", "text_id", "place")
         .agg(F.min("doc_id").alias("doc_id"), F.first("at.line").alias("line"), F.first("at.words").alias("words")))
     holders = lines.groupBy("host", "line", "text_id").agg(F.min("doc_id").alias("doc_id"))
-    frequent = holders.groupBy(F.col("host").alias("of_host"), F.col("line").alias("of_line")).agg(
+    sizes = work.save(lines.select("host", "text_id").distinct().groupBy(F.col("host").alias("in_host")).agg(
+        F.count(F.lit(1)).alias("host_texts")))
+    shared = holders.groupBy(F.col("host").alias("of_host"), F.col("line").alias("of_line")).agg(
         F.count(F.lit(1)).alias("texts"),
         F.min(F.struct("doc_id", "text_id")).alias("first")).where(F.col("texts") > max_texts)
+    frequent = shared.join(broadcast_if_small(sizes), F.col("of_host").eqNullSafe(F.col("in_host"))).where(
+        100 * F.col("texts") > MAX_TEXTS_PERCENT * F.col("host_texts"))
     return (lines.join(frequent, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
             .where("text_id != first.text_id").groupBy("host", "text_id")
             .agg(F.collect_set("line").alias("lines"), F.sum("words").alias("lost_words")))

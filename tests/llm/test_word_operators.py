@@ -106,6 +106,17 @@ def test_shared_lines_go_and_depleted_documents_with_them(spark):
     assert all(kept[i] == copies[0] for i in range(10, 19))
 
 
+def test_shared_lines_are_judged_alike_at_every_size(spark):
+    rng = random.Random(10)
+    lines = {"notice": prose(rng, 30), "saying": prose(rng, 30)}
+    for size in (200, 1000):
+        kinds = ["notice" if i % 10 == 0 else "saying" if i % 40 == 1 else "plain" for i in range(size)]
+        texts = [f"{lines.get(kind, prose(rng, 30))}\n{prose(rng, 10)}" for kind in kinds]
+        verdicts = {(kinds[r.doc_id], r.kept) for r in line_quality.judge_documents(frame(spark, texts)).collect()
+                    if r.doc_id > 1}
+        assert verdicts == {("notice", False), ("saying", True), ("plain", True)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"en": ["th", "ing", "er", "wh", "ed"], "de": ["sch", "ung", "ei", "ch", "pf"],
