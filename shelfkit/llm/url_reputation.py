@@ -6,7 +6,8 @@ registered domain's, the domain's towards its suffix's, and the suffix's towards
 the share over all pages.  A parent's estimate leaves out the labels of the child
 it serves, so no label counts twice.  How strongly is learned from the data, by the spread
 between groups (beta-binomial, method of moments).  A host is blocked when even
-the lower bound of its share exceeds the limit.
+the lower bound of its share exceeds the limit.  A host without labels has the
+estimate of its domain.
 """
 
 from __future__ import annotations
@@ -118,14 +119,13 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule],
 
     ``labels`` says of pages, by ``page_id``, whether they are ``bad``; a page
     labelled more than once is bad if any label says so.  A URL that is NULL or has
-    no ``://`` has an empty host, which has no reputation and is allowed, as are
-    hosts without labels.
+    no ``://`` has an empty host, which has no reputation and is allowed.
     """
     judged = labels.where("page_id is not null and bad is not null").groupBy("page_id").agg(
         F.max(F.col("bad").cast("long")).alias("bad"))
     read = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    outcomes = read.join(judged, "page_id").groupBy("host").agg(
-        F.count(F.lit(1)).alias("labelled"), F.sum("bad").alias("bad"))
+    outcomes = read.join(judged, "page_id", "left").groupBy("host").agg(
+        F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     blocked = host_reputations(outcomes, max_bad_share).where("blocked").select("host", "blocked")
     found = read.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     return found.join(blocked, "host", "left").select(

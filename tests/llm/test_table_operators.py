@@ -73,6 +73,16 @@ def test_urls_by_rule_then_by_reputation(spark):
         ("rare.net", "/", None, "allow")]
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    hosts = [f"{name}{i % 4}.{name}.net" for name in ("bad", "good") for i in range(80)]
+    pages = [(i, f"http://{host}/") for i, host in enumerate(hosts)]
+    new = [(1000, "http://new.bad.net/"), (1001, "http://new.good.net/"), (1002, "http://new.com/")]
+    labels = spark.createDataFrame([(i, int("bad" in host)) for i, host in enumerate(hosts)], "page_id long, bad int")
+    found = filter_urls(spark.createDataFrame(pages + new, "page_id long, url string"), labels, [])
+    assert {r.page_id: r.verdict for r in found.where("page_id >= 1000").collect()} == {
+        1000: "block", 1001: "allow", 1002: "allow"}
+
+
 def brute_force_links(x):
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     linked = x @ x.T >= 0.9
