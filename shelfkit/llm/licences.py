@@ -14,6 +14,43 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# GNU licences: their identifier, name and versions.
+GNU = [("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+       ("AGPL", "Affero General Public License", ("3.0",))]
+
+
+def _gnu_sentences() -> list[tuple[str, str]]:
+    """Notices of the GNU licences.  Some end the sentence before the version, some don't."""
+    found = []
+    for short, name, versions in GNU:
+        terms = (f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free "
+                 "Software Foundation")
+        found.append((f"{short.lower()}-terms", f"{terms};"))
+        for version in versions:
+            key, number = f"{short.lower()}-{version.removesuffix('.0')}", version.removesuffix(".0")
+            later = f"either version {number} of the License, or (at your option) any later version."
+            found += [
+                (f"{key}-named", f"This work is licensed under the GNU {name}, version {number}."),
+                (f"{key}-named", f"Licensed under the GNU {name}, version {number}."),
+                (f"{key}-named", f"SPDX-License-Identifier: {short}-{version}-only"),
+                (f"{key}-later", f"SPDX-License-Identifier: {short}-{version}-or-later"),
+                (f"{key}-later", f"{terms}, {later}"),
+                (f"gnu-{number}-later", later)]
+    return found
+
+
+def _gnu_rules() -> list[tuple[str, list[str]]]:
+    rules = []
+    for short, _, versions in GNU:
+        for version in reversed(versions):
+            number = version.removesuffix(".0")
+            key = f"{short.lower()}-{number}"
+            rules += [(f"{short}-{version}-or-later", [f"{key}-later"]),
+                      (f"{short}-{version}-or-later", [f"{short.lower()}-terms", f"gnu-{number}-later"]),
+                      (f"{short}-{version}-only", [f"{key}-named"])]
+    return rules
+
+
 # Known sentences by name. Several sentences may share a name.
 SENTENCES = [
     ("mit-named", "Released under the MIT License."),
@@ -32,14 +69,17 @@ SENTENCES = [
     ("apache-2-named", "SPDX-License-Identifier: Apache-2.0"),
     ("apache-comply", "you may not use this file except in compliance with the License."),
     ("apache-copy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl-3-named", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-3-named", "Licensed under the GNU General Public License, version 3."),
-    ("gpl-3-named", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("gpl-2-named", "This work is licensed under the GNU General Public License, version 2."),
-    ("gpl-2-named", "SPDX-License-Identifier: GPL-2.0-only"),
-    ("gpl-3-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
-     "the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-     "License, or (at your option) any later version."),
+    *_gnu_sentences(),
+    ("mpl-2-named", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl-2-named", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("mpl-2-named", "SPDX-License-Identifier: MPL-2.0"),
+    *[("isc-grant", f"Permission to use, copy, modify, {also} distribute this software for any purpose with or without "
+       "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.")
+      for also in ("and", "and/or")],
+    ("isc-named", "Licensed under the ISC License."),
+    ("isc-named", "SPDX-License-Identifier: ISC"),
+    ("bsd-3-named", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("bsd-2-named", "SPDX-License-Identifier: BSD-2-Clause"),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted "
      "provided that the following conditions are met:"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of "
@@ -47,8 +87,13 @@ SENTENCES = [
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice, this list of "
      "conditions and the following disclaimer in the documentation and/or other materials provided with the "
      "distribution."),
-    ("bsd-endorse", "Neither the name of the copyright holder nor the names of its contributors may be used to "
-     "endorse or promote products derived from this software without specific prior written permission."),
+    *[("bsd-endorse", f"{names} be used to endorse or promote products derived from this software without specific "
+       "prior written permission.")
+      for names in ("Neither the name of the copyright holder nor the names of its contributors may",
+                    "Neither the name of the copyright holder nor the names of their contributors may",
+                    "Neither the name of the copyright holder nor the names of any contributors may",
+                    "Neither the name of the copyright holder nor the names of contributors may",
+                    "The name of the author may not", "The names of its contributors may not")],
     ("cc-by-named", "Licensed under CC BY 4.0."),
     ("cc-by-named", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by-sa-named", "Licensed under CC BY-SA 4.0."),
@@ -61,25 +106,33 @@ SENTENCES = [
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-3-named"]),
+    ("BSD-2-Clause", ["bsd-2-named"]),
     ("Apache-2.0", ["apache-2-named", "apache-comply", "apache-copy"]),
     ("Apache-2.0", ["apache-2-named"]),
     ("MIT", ["mit-named", "mit-grant", "mit-notice"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-named"]),
-    ("GPL-3.0-or-later", ["gpl-3-later"]),
-    ("GPL-3.0-only", ["gpl-3-named"]),
-    ("GPL-2.0-only", ["gpl-2-named"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-named"]),
+    *_gnu_rules(),
+    ("MPL-2.0", ["mpl-2-named"]),
     ("CC-BY-4.0", ["cc-by-named"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-named"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-named"]),
 ]
 
 # Every known sentence holds one of these; a text with none of them needs no look-up.
-MARKS = ("licens", "permi", "redistribut")
+MARKS = ("licen", "permi", "redistribut")
 # An unknown sentence holding this may state a licence that no rule covers.
 LICENCE_MARK = "licen"
 
-_SENTENCE_END = r"(?<=[.:;!?])\s+"
+# Neither the colon of an SPDX tag nor the stop of "v. 2.0" ends a sentence.
+_SENTENCE_END = r"(?<=[.:;!?])(?<!(?i:-Identifier:))(?<!\b[vV]\.)\s+"
+# Whose name may not be used; names like "Example Inc." would end the sentence.
+_HOLDER = (r"(?is)\bneither[^a-z0-9]+the[^a-z0-9]+names?[^a-z0-9]+of\b.{1,200}?\bnor[^a-z0-9]+the[^a-z0-9]+names?"
+           r"[^a-z0-9]+of\b")
+_ANY_HOLDER = "Neither the name of the copyright holder nor the names of"
 
 
 def normal_form(sentence: str) -> str:
@@ -120,7 +173,8 @@ def find_licences(docs: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
     known = F.create_map(*[F.lit(x) for name, text in {normal_form(t): n for n, t in sentences}.items()
                            for x in (name, text)])
     text, low = F.col(text_col), F.lower(text_col)
-    marked = F.when(F.greatest(*[F.contains(low, F.lit(m)) for m in MARKS]), text).otherwise("")
+    marked = F.when(F.greatest(*[F.contains(low, F.lit(m)) for m in MARKS]),
+                    F.regexp_replace(text, _HOLDER, _ANY_HOLDER)).otherwise("")
 
     def named(parts: Column) -> Column:
         return F.filter(F.transform(parts, lambda s: known[_normal(s)]), lambda n: n.isNotNull())

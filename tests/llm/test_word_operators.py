@@ -136,6 +136,34 @@ def test_languages_of_held_out_texts(spark):
     assert language.learn(docs.where("lang is null")) is None
 
 
+def test_licences_in_their_usual_wordings(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright "
+           "notice, this list of conditions and the following disclaimer.\n2. Redistributions in binary form must "
+           "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.\n3. Neither the name of Example Inc. "
+           "nor\n   the names of its contributors may be used to endorse or promote products derived from this software "
+           "without specific prior written permission.")
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any "
+           "later version.")
+    expected = {
+        bsd: ["BSD-3-Clause"],
+        gnu.format(";", "General Public License", ";", "2"): ["GPL-2.0-or-later"],
+        gnu.format(":", "General Public License", ",", "3"): ["GPL-3.0-or-later"],
+        gnu.format(";", "Lesser General Public License", ";", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format(":", "Affero General Public License", ",", "3"): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "Published under the moon licence.": [],
+    }
+    found = {r.doc_id: r for r in find_licences(frame(spark, list(expected))).collect()}
+    assert [found[i].licences for i in range(len(expected))] == list(expected.values())
+    assert found[len(expected) - 1].unknown_sentences == ["Published under the moon licence."]
+
+
 def test_licences_by_sentence_sequences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted\n"
            "provided that the following conditions are met: Redistributions of source code must retain the above "
