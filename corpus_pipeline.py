@@ -24,8 +24,14 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language; name the language where it is missing."""
-    told = language.identify(docs, language.learn(docs))
+    """Drop documents in no known language; name the language where it is missing.
+
+    If no document says its language, only texts without letters are dropped.
+    """
+    model = language.learn(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language.identify(docs, model)
     return told.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline.  All texts are made up."""
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string"
+
+
+def test_documents_stay_when_no_language_is_told(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], DOCS)
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
