@@ -2,8 +2,7 @@
 
 Each stage takes the documents its predecessor kept and returns those that go on,
 in the columns of ``documents``; the last returns tokens.  Stages are written to
-shared storage one by one, so a failure costs one stage at most.  Documents are
-told apart by ``doc_id``.
+shared storage one by one, so a failure costs one stage at most.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from shelfkit.llm import byte_pair, language, line_quality
 from shelfkit.llm.jaccard_join import near_duplicate_groups
 from shelfkit.llm.queries import tokenizer_path
 from shelfkit.llm.source_mix import mix_sources
-from shelfkit.session import broadcast_if_small, work_dir
+from shelfkit.session import broadcast_if_small, materialize, work_dir
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +36,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may be missing or stand on several texts, so documents are told apart by id
+    and text together; rows that repeat both count once.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = materialize(keyed.groupBy("_row").agg(F.first("doc_id").alias("_id"), F.count(F.lit(1)).alias("_times")))
+    groups = near_duplicate_groups(keyed, "_row").select("_row", "component_id").distinct().join(rows, "_row")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("_first")).select("_first._row")
+    others = materialize(groups.join(first, "_row", "left_anti").select("_row"))
+    left = keyed.join(broadcast_if_small(others), "_row", "left_anti")
+    repeated = broadcast_if_small(rows.where("_times > 1").select("_row"))
+    return left.join(repeated, "_row", "left_anti").unionByName(
+        left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,3 +9,11 @@ def test_documents_stay_when_no_language_is_told(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !", None), (4, None, None)], DOCS)
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_duplicates_are_told_apart_by_id_and_text(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (3, c), (2, c), (3, d), (None, d), (4, a)]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, b), (1, a), (2, c), (3, d)]
