@@ -26,9 +26,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of pages in a shard, and of compressed records after which a file is full.
-SHARD_BYTES = 16 << 20
+# Bytes of compressed records after which a file is full, and of pages in a shard: enough for several files.
 FILE_BYTES = 64 << 20
+SHARD_BYTES = 16 * FILE_BYTES
 # Ids from which the borders between shards are drawn.
 BORDER_IDS = 10_000
 # The table has no crawl times; records carry this date unless given another.

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfkit.llm import metric_join
+from shelfkit.llm import archives, metric_join
 from shelfkit.llm.archives import read_archives, write_archives
 from shelfkit.llm.chat_windows import escape, format_windows, read_windows, unescape
 from shelfkit.llm.metric_join import compare_tile, link_vectors
@@ -122,6 +122,19 @@ def test_tile_without_matches_links_nothing():
     assert counts.tolist() == [0, 0] and label.tolist() == [0, 1] and first.tolist() == [-1, -1]
 
 
+def test_most_archive_files_are_full(spark, tmp_path, monkeypatch):
+    scale = 4096
+    monkeypatch.setattr(archives, "SHARD_BYTES", archives.SHARD_BYTES // scale)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    rng = random.Random(7)
+    pages = session.createDataFrame([(i, "http://a.b/", rng.randbytes(1000).hex()) for i in range(300)],
+                                    "page_id long, url string, html string")
+    full = archives.FILE_BYTES // scale
+    sizes = [r.bytes for r in write_archives(pages, f"file://{tmp_path}/w", file_bytes=full).collect()]
+    assert sum(size >= full for size in sizes) > len(sizes) / 2
+
+
 def test_archives_read_back(spark, tmp_path):
     html = ["<p>é</p>", "", None, "same", "same", "x\r\n\r\n" * 500, "same"]
     rows = [(i, None if i == 1 else f"http://a.b/{i}\r\nX: y", h) for i, h in enumerate(html)] + [(6, "http://a.b/6", "same")]
