@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfkit.llm import byte_pair, language, line_quality
+from shelfkit.llm import byte_pair, language, line_quality, prefix_tokens
 from shelfkit.llm.archives import read_archives, write_archives
 from shelfkit.llm.jaccard_join import near_duplicate_groups
 from shelfkit.llm.licences import find_licences
@@ -17,6 +17,7 @@ from shelfkit.llm.url_reputation import Rule, filter_urls
 from shelfkit.session import work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -27,9 +28,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """The tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +56,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with a SentencePiece model; ids are digested as decimal numbers joined by commas."""
+    ids, model = F.col("piece_ids"), tokenizer_path(name=PIECE_FILE)
+    tokens = prefix_tokens.encode(documents(spark, folder).select("doc_id", "text"), model).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"), ids)
+    return prefix_tokens.decode(tokens, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     return mix_sources(documents(spark, folder)).select(
