@@ -13,6 +13,7 @@ from shelfkit.llm.jaccard_join import near_duplicate_groups
 from shelfkit.llm.licences import find_licences
 from shelfkit.llm.metric_join import link_vectors
 from shelfkit.llm.source_mix import mix_sources
+from shelfkit.llm.text_search import search
 from shelfkit.llm.url_reputation import Rule, filter_urls
 from shelfkit.session import work_dir
 
@@ -93,6 +94,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, folder))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, to find those that contain it."""
+    return search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors at a cosine of 0.9 or more from each other, and the one kept of each group."""
     return link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
