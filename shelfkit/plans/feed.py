@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfkit.functions import documents as D
 from shelfkit.operators import changes as CH
+from shelfkit.operators.activity import activity, add_activity, read_summaries
+from shelfkit.session import materialize, work_dir
 from shelfkit.sources.tables import Catalog
-from shelfkit.spec import DOCUMENT_FIELDS
+from shelfkit.sources.targets import TableStore
+from shelfkit.spec import DOCUMENT_FIELDS, STAGING, STAGING_SCHEMA
 
 # Messages per offset chunk when computing a running maximum per partition.
 OFFSET_CHUNK = 65536
@@ -51,6 +54,36 @@ def full_document_lookup(spark: SparkSession, base: str) -> DataFrame:
                       CH.sku_of(F.col("full_document")).alias("sku")).distinct()
 
 
+def active_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct documents that changed per day, week and month, from daily summaries."""
+    folder = work_dir(spark, "activity")
+    add_activity(CH.well_formed(CH.decode(Catalog(spark, base).feed())), folder)
+    return activity(read_summaries(spark, folder))
+
+
+def recover_lost_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents whose insert never arrived whole, restored from the first later message
+    that carries them, and appended to a staging table."""
+    cat = Catalog(spark, base)
+    decoded = materialize(CH.decode(cat.feed()).select(
+        "src_seq", "well_formed", "op", "doc_id", "has_document", F.to_json("document").alias("doc_json"),
+        D.string_at(D.parse_json(F.col("msg_key")), "_id", "$oid").alias("key_id")))
+    ids = F.explode(F.array_distinct(F.array_compact(F.array("doc_id", "key_id"))))
+    named = decoded.select("src_seq", ids.alias("doc_id")).groupBy("doc_id").agg(F.min("src_seq").alias("first_seq"))
+    held = cat.export().select("doc_id").unionByName(CH.inserted_documents(decoded).select("doc_id"))
+    lost = named.join(held, "doc_id", "left_anti")
+    whole = decoded.where("has_document").groupBy("doc_id").agg(F.min("src_seq").alias("recovered_seq"))
+    texts = decoded.where("has_document").select(F.col("src_seq").alias("_seq"), "doc_json").join(
+        lost.join(whole, "doc_id").select(F.col("recovered_seq").alias("_seq")), "_seq", "left_semi").dropDuplicates(["_seq"])
+    found = CH.conform(texts.withColumn("document", D.parse_json(F.col("doc_json")))).select("_seq", *DOCUMENT_FIELDS)
+    restored = materialize(lost.join(whole, "doc_id", "left").join(
+        found, F.col("recovered_seq") == F.col("_seq"), "left").drop("_seq"))
+    store = TableStore(spark, work_dir(spark, "recovered"))
+    store.declare(STAGING, STAGING_SCHEMA)
+    store.append(STAGING, restored.where("recovered_seq IS NOT NULL").withColumn("src_seq", F.col("recovered_seq")))
+    return restored
+
+
 def hot_documents(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """The documents receiving the most messages: the hot keys of the feed."""
     d = CH.well_formed(CH.decode(Catalog(spark, base).feed())).select("src_seq", "doc_id", "op").distinct()

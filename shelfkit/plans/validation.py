@@ -12,6 +12,7 @@ from shelfkit.functions.text import is_blank
 from shelfkit.operators import checks as C
 from shelfkit.operators.keys import anti_join, lookup
 from shelfkit.session import work_dir
+from shelfkit.sources.ranges import equal_depth_ranges, read_by_range
 from shelfkit.sources.tables import Catalog
 from shelfkit.plans.sql_text import TOO_LONG_SQL, utf16_units_sql
 from shelfkit.spec import BOUNDED_COLUMNS, STAGING_SCHEMA
@@ -133,6 +134,18 @@ def staging_scan(spark: SparkSession, base: str) -> DataFrame:
     return staged
 
 
+def balanced_extract(spark: SparkSession, base: str, ranges: int = 16) -> DataFrame:
+    """Extract the staging table in ranges of similar size; the limits and rows of each."""
+    staged = Catalog(spark, base).staged()
+    limits = equal_depth_ranges(staged, "src_seq", ranges)
+    path = work_dir(spark, "extract")
+    read_by_range(staged, "src_seq", limits).write.parquet(path)
+    read = spark.read.parquet(path).groupBy("range_no").agg(F.count(F.lit(1)).alias("rows_read"))
+    named = spark.createDataFrame([(n, *limit) for n, limit in enumerate(limits, 1)],
+                                  "range_no int, lower_seq long, upper_seq long")
+    return named.join(read, "range_no", "left").withColumn("rows_read", F.coalesce("rows_read", F.lit(0)))
+
+
 TARGET_KEY_COLUMNS = {
     "stored_author": ("author_name", "author_id"),
     "stored_publisher": ("publisher_name", "publisher_id"),

@@ -68,12 +68,13 @@ def read_staging(spark: SparkSession, path: str, model: Model = BOOKS) -> DataFr
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None,
-              schema: T.StructType | None = None) -> DataFrame:
+              schema: T.StructType | None = None, predicates: list[str] | None = None) -> DataFrame:
     """Read a table or ``(subquery) alias`` over JDBC, in parallel ranges of a column.
 
     With ``partition_column`` the read is split into ``num_partitions`` range
-    queries, so no single task pulls the whole table.  Credentials come from
-    ``properties``; nothing has a default.
+    queries of equal width, so no single task pulls the whole table.  Where numbers are
+    uneven, pass ``predicates`` (see :mod:`shelfkit.sources.ranges`), one per query.
+    Credentials come from ``properties``; nothing has a default.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table_or_query)
     for key, value in properties.items():
@@ -83,7 +84,8 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
                   .option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
-    df = reader.load()
+    df = reader.load() if predicates is None else spark.read.jdbc(
+        url, table_or_query, predicates=predicates, properties=properties)
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
