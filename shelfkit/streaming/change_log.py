@@ -47,8 +47,10 @@ def log_field_changes(stream: DataFrame, export: DataFrame, log: str, table: str
         path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
         return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
-    if not written(table):
-        CH.merge_changes(CH.decode(stream_like(stream)), table, columns, export)
+    if not written(f"{table}-started"):
+        nothing = spark.createDataFrame([], stream.schema)
+        CH.merge_changes(CH.decode(nothing), table, columns, export)
+        nothing.write.mode("overwrite").parquet(f"{table}-started")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded, part = CH.decode(batch), f"{log}/batch={batch_id}"
@@ -62,8 +64,3 @@ def log_field_changes(stream: DataFrame, export: DataFrame, log: str, table: str
         CH.merge_changes(decoded, table, columns)
 
     _run(stream, handle, checkpoint, "change_log")
-
-
-def stream_like(stream: DataFrame) -> DataFrame:
-    """An empty table with the columns of a stream."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
