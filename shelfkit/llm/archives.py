@@ -133,23 +133,39 @@ def _written(folder: str, file_bytes: int, date: str):
     return rows
 
 
+def _borders(index: DataFrame, count: int, rows: int) -> list[float]:
+    """Ids that cut the pages into up to ``count`` shards of about as many bytes.
+
+    They are drawn from ids with a small hash, about ``BORDER_IDS`` of them however
+    many pages there are.
+    """
+    share = min(1.0, BORDER_IDS / max(rows, 1))
+    drawn = index.where(F.col("page_id").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(1 << 40)) <= int(share * (1 << 40))))
+    ids = sorted(drawn.groupBy("page_id").agg(F.sum("bytes") + 1).collect())
+    every, so_far, borders = sum(size for _, size in ids), 0, []
+    for page_id, size in ids:
+        if so_far * count >= (len(borders) + 1) * every:
+            borders.append(float(page_id))
+        so_far += size
+    return sorted(set(borders))
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, shards: int | None = None,
                    file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) below ``folder``; return the manifest.
 
     Pages with equal contents of ``least_bytes`` or more share one response.  A NULL
     page is empty; rows that repeat an id with equal contents revisit the first of
-    them.  ``shards`` defaults to one for every ``SHARD_BYTES``, and no fewer than
+    them.  Pages without an id share a shard, and an empty table gives an empty
+    manifest.  Other columns are ignored.  ``shards`` defaults to one for every ``SHARD_BYTES``, and no fewer than
     the session's shuffle partitions.
     """
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
     index = pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
-    total = index.agg(F.sum("bytes")).first()[0] or 0
+    total, rows = index.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count(F.lit(1))).first()
     count = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_BYTES)
-    some = sorted(r.page_id for r in index.where("page_id is not null").select("page_id").orderBy(
-        F.xxhash64("page_id")).limit(BORDER_IDS).collect())
-    borders = sorted({float(some[len(some) * i // count]) for i in range(1, count)}) if some else []
+    borders = _borders(index, count, rows)
 
     copies = index.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1 and refers_to is not null")
@@ -159,12 +175,15 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, shards:
     rows = revisits.select("page_id", "digest", "refers_to", none.cast("string").alias("url"),
                            none.cast("string").alias("html")).unionByName(
         pages.select("page_id", none.cast("string").alias("digest"), none.cast("long").alias("refers_to"), "url", "html"))
-    placed = Bucketizer(splits=[-float("inf"), *borders, float("inf")], inputCol="_id", outputCol="_shard").transform(
-        rows.withColumn("_id", F.coalesce("page_id", F.lit(0)).cast("double"))).withColumn(
-        "shard", F.col("_shard").cast("int")).drop("_id", "_shard")
+    placed = rows.withColumn("_id", F.coalesce("page_id", F.lit(0)).cast("double"))
+    if borders:
+        placed = Bucketizer(splits=[-float("inf"), *borders, float("inf")], inputCol="_id", outputCol="shard").transform(placed)
+    else:
+        placed = placed.withColumn("shard", F.lit(0))
+    placed = placed.withColumn("shard", F.col("shard").cast("int")).drop("_id")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    ordered = placed.repartition(count, "shard").sortWithinPartitions(
+    ordered = placed.repartitionById(count, "shard").sortWithinPartitions(
         "shard", "page_id", F.desc_nulls_last("digest"), "url", "html")
     ordered.mapInArrow(_written(folder, file_bytes, date), "file string, records long, bytes long").write.parquet(
         f"{folder}/manifest")

@@ -156,7 +156,9 @@ def judge_documents(docs: DataFrame, host_col: str = "source", max_texts: int =
 def clean_documents(docs: DataFrame, host_col: str = "source", max_texts: int = MAX_TEXTS_PER_LINE) -> DataFrame:
     """The documents that pass, without the removed lines, in their own columns.
 
-    ``n_chars``, where there is one, follows the text.
+    ``n_chars``, where there is one, follows the text.  Other columns come through as
+    they are, whatever their names.  Rows with equal hosts and texts fare alike, with
+    or without an id; a NULL text is rejected.
     """
     given = _hosted(docs, host_col)
     kinds = ", ".join(f"{m} long" for m in MEASURES)
@@ -166,13 +168,14 @@ def clean_documents(docs: DataFrame, host_col: str = "source", max_texts: int =
         changes = work.keep(
             _with_losses(measured, losses).where(~_kept() | F.col("lines").isNotNull())
             .groupBy("host", "text_id").agg(F.first("lines").alias("lines"), F.first(~_kept()).alias("rejected")))
+    known = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"), "text",
+                        F.col(host_col).alias("host"), F.xxhash64("text").alias("text_id"))
+    passed = _with_losses(known, broadcast_if_small(changes)).where("not coalesce(rejected, false)")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
         "lines", F.xxhash64(normal_line(line)))), "\n")
-    shorter = F.col("lines").isNotNull()
-    known = docs.withColumns({"host": F.col(host_col), "text_id": F.xxhash64("text")})
-    passed = _with_losses(known, broadcast_if_small(changes)).where("not coalesce(rejected, false)")
-    cleaned = passed.withColumn("text", F.when(shorter, left).otherwise(F.col("text")))
+    changed = {"text": left}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cleaned = cleaned.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
-    return cleaned.select(docs.columns)
+        changed["n_chars"] = F.length(left).cast(docs.schema["n_chars"].dataType)
+    own = {c: F.col("_document")[c] for c in docs.columns}
+    return passed.select([F.when(F.col("lines").isNotNull(), changed[c]).otherwise(value).alias(c) if c in changed
+                          else value.alias(c) for c, value in own.items()])

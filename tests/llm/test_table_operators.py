@@ -150,3 +150,23 @@ def test_archives_read_back(spark, tmp_path):
     before = {n: hashlib.sha1((tmp_path / "w" / n).read_bytes()).hexdigest() for n in names}
     again = write_archives(pages.repartition(5), f"file://{tmp_path}/again", shards=3, file_bytes=300)
     assert {r.file: hashlib.sha1((tmp_path / "again" / r.file).read_bytes()).hexdigest() for r in again.collect()} == before
+
+
+def test_archives_of_few_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string, shard string"
+    cases = {"empty": [], "no-ids": [(None, "http://a.b/", "x", "own"), (None, None, "x", "own"), (None, None, None, "own")],
+             "one": [(7, "http://a.b/", "x", "own")], "one-id-often": [(i % 3 and i, None, str(i), "own") for i in range(60)]}
+    for name, rows in cases.items():
+        for shards in (1, 4):
+            folder = f"file://{tmp_path}/{name}{shards}"
+            manifest = write_archives(spark.createDataFrame(rows, schema), folder, shards=shards)
+            found = read_archives(manifest, folder).collect()
+            assert sorted(str(r.page_id) for r in found) == sorted(str(r[0]) for r in rows)
+
+
+def test_shards_are_even_in_bytes_and_one_to_a_task(spark, tmp_path):
+    pages = spark.createDataFrame([(i * i, None, random.Random(i).randbytes(4000 if i < 100 else 400).hex())
+                                   for i in range(1000)], "page_id long, url string, html string")
+    manifest = write_archives(pages, f"file://{tmp_path}/even", shards=20)
+    sizes = [r.bytes for r in manifest.collect()]
+    assert len(sizes) == 20 and max(sizes) < 1.5 * sum(sizes) / 20
