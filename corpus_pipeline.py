@@ -25,14 +25,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language; name the language where it is missing.
 
-    If no document says its language, only texts without letters are dropped.
+    If no document says its language, only texts without letters are dropped.  NULL
+    texts go, too; repeated rows stay.
     """
     model = language.learn(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = language.identify(docs, model)
-    return told.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    told = language.identify(docs.withColumnsRenamed(own), model).where(F.col("lang_pred") != language.UNDETERMINED)
+    named = told.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score")
+    return named.withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,15 +56,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that each source has its share of words."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").cast("int").alias("_copies"))
-    chosen = copies.where("_copies > 0")
-    return docs.join(broadcast_if_small(chosen), F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """Repeat or drop documents so that each source has its share of words.
+
+    Documents are told apart by id, source and text together.  Rows that repeat all
+    three, also without an id, get the copies of all of them together.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    mixed = mix_sources(keyed.select(F.col("_row").alias("doc_id"), "source", "text"))
+    copies = materialize(mixed.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_times")))
+    chosen = keyed.join(broadcast_if_small(copies.where("_copies > 0")), "_row")
+    once = chosen.where("_times = 1").unionByName(chosen.where("_times > 1").dropDuplicates(["_row"]))
+    return once.select(F.inline(F.array_repeat(F.struct(*docs.columns), F.col("_copies"))))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document's text."""
+    """Token ids of each document's text, row by row; a NULL text has none."""
     return byte_pair.encode(docs.select("doc_id", "source", "lang", "text"), tokenizer_path())
 
 
