@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfkit.operators import classify as NB
 from shelfkit.operators.keys import first_rows
 from shelfkit.plans import derived
-from shelfkit.plans.derived import one_row_per_book
+from shelfkit.plans.derived import one_row_per_book, with_subject
 from shelfkit.plans.feed import running_prior_max
 from shelfkit.sources.tables import Catalog
 from tests.conftest import folder
@@ -119,6 +119,16 @@ def test_classifier_held_out_accuracy_on_topical_texts(spark):
     assert accuracy >= 0.95
 
 
+def test_blurbs_tell_the_category_of_held_out_books(spark, data_root):
+    cat = Catalog(spark, folder(data_root, "sf0.01"))
+    books = with_subject(one_row_per_book(cat.staged()), cat.table("book_blurb")).where("category IS NOT NULL").cache()
+    train, test = split_books(books)
+    told = NB.predict(NB.train(train, "sku", "category", ["subject"]), test, "sku", ["subject"]).join(
+        test.select("sku", "category"), "sku")
+    shares = test.groupBy("category").count().orderBy(F.desc("count")).first()["count"], told.where("label = category").count()
+    assert shares[1] > 1.5 * shares[0]
+
+
 def test_category_comes_from_any_row_and_short_words_count(spark):
     # Made-up rows: the second row of A states its category; one letter tells the categories apart.
     rows = [(1, "A", None, "x", None), (2, "A", "one", "y", None), (3, "B", "two", "y", None), (4, "C", None, "x", None)]
