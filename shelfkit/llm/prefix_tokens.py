@@ -35,7 +35,8 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 MERGE_MODEL = 2
 
-# Characters of a word that a task may remember; longer words are encoded each time.
+# Words whose ids a Python worker remembers, and the characters they may have.
+WORDS = 700_000
 LONG_WORD = 40
 
 # Texts converted at once.
@@ -168,17 +169,19 @@ class PieceTokens:
 
     def tokens(self, text: str) -> list[int]:
         """Ids of a text in which spaces are as the model sees them."""
-        last, n = [NONE] * (len(text) + 1), len(self.pieces)
+        # The last token of the text up to each character, times the number of pieces.
+        # The place behind the text, which is also place -1, stands for its beginning.
+        n = len(self.pieces)
+        none, last = NONE * n, [NONE * n] * (len(text) + 1)
         lengths, fitting = self.lengths, self.fitting
         for end, token in self.automaton.iter(text):
-            end += 1
-            if last[end] == NONE and fitting[last[end - lengths[token]] * n + token]:
-                last[end] = token
-        ids, at = [], len(text)
-        while at:
-            token = last[at]
+            if last[end] == none and fitting[last[end - lengths[token]] + token]:
+                last[end] = token * n
+        ids, at = [], len(text) - 1
+        while at >= 0:
+            token = last[at] // n
             if token == NONE:
-                ids += [self.byte_ids[b] for b in reversed(text[at - 1].encode())]
+                ids += [self.byte_ids[b] for b in reversed(text[at].encode())]
                 at -= 1
             else:
                 ids.append(token)
@@ -203,10 +206,17 @@ class PieceTokens:
 
 
 class RememberedWords(Remembered):
-    """Words and their ids, without very long words."""
+    """More words and their ids, without very long words."""
 
     def __missing__(self, word: str) -> bytes:
-        return super().__missing__(word) if len(word) <= LONG_WORD else self.find(word)
+        self.missed += 1
+        if self.missed > 20 * WORDS:
+            self.clear()
+            self.missed = 0
+        found = self.find(word)
+        if len(self) < WORDS and len(word) <= LONG_WORD:
+            self[word] = found
+        return found
 
 
 @lru_cache(maxsize=1)
