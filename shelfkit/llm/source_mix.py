@@ -5,9 +5,12 @@ documents can give.  Its documents' rates, how often each is expected in the mix
 are as near to once each as the target allows (least relative entropy), and at
 most ``MOST_COPIES``.  Such rates grow or fall exponentially with a document's
 size.  As a document belongs to one source, the dual problem splits into one
-number per source, found by Newton's method on the counts of documents by size.
-Rates are then rounded to whole copies from the largest size down, each size
-making up for what the larger ones left over.
+number per source.  Newton's method finds them all at once: each step is an
+aggregate over the counts of documents by source and size.
+
+Rates are then rounded down to whole copies.  What that leaves over is dealt out
+along its running sum from the largest size down, and a few documents make up for
+the words still missing.  Sums are kept in decimals, so reruns agree.
 """
 
 from __future__ import annotations
@@ -21,7 +24,10 @@ from shelfkit.session import Workspace, broadcast_if_small
 MOST_COPIES = 2
 WEIGHTS = (5, 2, 1)
 SHARE_OF_ALL = 1.5
+# Newton's method stops when all sources are this near to their target, or after so many steps.
+TOLERANCE = 1e-9
 NEWTON_STEPS = 40
+SIZE_BLOCK = 1024
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE_OF_ALL) -> DataFrame:
@@ -48,59 +54,104 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
                 "_most", F.coalesce(F.col("_level") * F.col("_weight"), "_most")).alias("target")))
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _rate(tilt: Column, size: Column) -> Column:
     return F.least(F.exp(tilt * size), F.lit(float(MOST_COPIES)))
 
 
-def _tilt(lengths: Column, source_size: Column, target: Column, smallest: Column) -> Column:
-    """The exponent per word at which the rates give the target: Newton's method,
-    halving the interval where a step would leave it."""
-    ratio = F.log(target / source_size)
-    start = F.struct(F.least(ratio, F.lit(0.0)).alias("low"),
-                     F.when(ratio > 0, F.log(F.lit(float(MOST_COPIES)))).otherwise(F.lit(0.0)).alias("high"))
-    start = F.struct((start["low"] / smallest).alias("low"), (start["high"] / smallest).alias("high"),
-                     F.lit(0.0).alias("at"))
-
-    def step(state: Column, _: Column) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            words = entry["size"] * entry["docs"]
-            return _once(_rate(state["at"], entry["size"]), lambda rate: F.struct(
-                (total["taken"] + rate * words).alias("taken"),
-                (total["slope"] + F.when(rate < MOST_COPIES, rate * words * entry["size"]).otherwise(0.0)).alias("slope")))
-
-        taken = F.aggregate(lengths, F.struct(F.lit(0.0).alias("taken"), F.lit(0.0).alias("slope")), add)
-
-        def narrowed(t: Column) -> Column:
-            low = F.when(t["taken"] <= target, state["at"]).otherwise(state["low"])
-            high = F.when(t["taken"] >= target, state["at"]).otherwise(state["high"])
-            return _once(F.struct(low.alias("low"), high.alias("high"),
-                                  (state["at"] - F.try_divide(t["taken"] - target, t["slope"])).alias("newton")),
-                         lambda s: F.struct(s["low"], s["high"], F.when(
-                             (s["newton"] >= s["low"]) & (s["newton"] <= s["high"]), s["newton"]).otherwise(
-                             (s["low"] + s["high"]) / 2).alias("at")))
-        return _once(taken, narrowed)
+def _of_source(counts: DataFrame, by_source: DataFrame) -> DataFrame:
+    """``counts`` with the columns that ``by_source`` has of each source."""
+    named = by_source.withColumnRenamed("source", "_source")
+    return counts.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step, lambda state: state["at"])
 
+def source_tilts(counts: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
+    """``(source, target, tilt)``: the exponent per word at which a source's rates
+    give its target.
 
-def _whole_copies(lengths: Column, tilt: Column) -> Column:
-    """``(size, docs, copies)``: copies of all documents of each size together."""
-    start = F.struct(F.lit(0.0).alias("over"), F.array().cast(
-        "array<struct<size:bigint,docs:bigint,copies:bigint>>").alias("plan"))
-
-    def take(state: Column, entry: Column) -> Column:
-        wanted = state["over"] + _rate(tilt, entry["size"]) * entry["size"] * entry["docs"]
-        copies = F.greatest(F.least(F.round(wanted / entry["size"]).cast("long"), entry["docs"] * MOST_COPIES), F.lit(0))
-        return _once(F.struct(wanted.alias("wanted"), copies.cast("long").alias("copies")), lambda t: F.struct(
-            (t["wanted"] - t["copies"] * entry["size"]).alias("over"),
-            F.array_append(state["plan"], F.struct(entry["size"], entry["docs"], t["copies"])).alias("plan")))
-
-    return F.aggregate(lengths, start, take, lambda state: state["plan"])
+    ``counts`` has the number of documents, ``docs``, by ``source`` and ``size``.  Newton
+    steps are taken on the logarithm of the words taken; where one would leave the
+    interval known to hold the solution, the interval is halved.
+    """
+    ratio, most = F.log(F.col("target") / F.col("source_size")), F.log(F.lit(float(MOST_COPIES)))
+    smallest = counts.groupBy("source").agg(F.min("size").alias("_smallest"))
+    state = work.save(_of_source(smallest, targets).select(
+        "source", "target", (F.least(ratio, F.lit(0.0)) / F.col("_smallest")).alias("low"),
+        (F.when(ratio > 0, most).otherwise(0.0) / F.col("_smallest")).alias("high"),
+        F.when(ratio >= most - TOLERANCE, most / F.col("_smallest")).otherwise(0.0).alias("tilt")))
+    rate, words = _rate(F.col("tilt"), F.col("size")), F.col("size") * F.col("docs")
+    growing = F.when(rate < MOST_COPIES, rate * words * F.col("size")).otherwise(0.0)
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("decimal(28,6)")).cast("double")
+
+    tilt, taken, target = F.col("tilt"), F.col("_taken"), F.col("target")
+    newton = tilt - F.log(taken / target) * F.try_divide(taken, F.col("_slope"))
+    for _ in range(NEWTON_STEPS):
+        reached = _of_source(counts, state.select("source", "target", "low", "high", "tilt")).groupBy(
+            "source", "target", "low", "high", "tilt").agg(total(rate * words).alias("_taken"), total(growing).alias("_slope"))
+        bounded = reached.withColumns({"low": F.when(taken <= target, tilt).otherwise(F.col("low")),
+                                       "high": F.when(taken >= target, tilt).otherwise(F.col("high")),
+                                       "_newton": newton, "settled": F.abs(taken - target) <= TOLERANCE * target + 0.001})
+        state = work.save(bounded.select(
+            "source", "target", "low", "high", F.when(F.col("settled"), tilt).when(
+                F.col("_newton").between(F.col("low"), F.col("high")), F.col("_newton")).otherwise(
+                (F.col("low") + F.col("high")) / 2).alias("tilt"), "settled"))
+        if state.where("not settled").isEmpty():
+            break
+    return state.select("source", "target", "tilt")
+
+
+def _dealt_copies(counts: DataFrame, tilts: DataFrame) -> DataFrame:
+    """``(source, size, docs, copies, target)``: copies of all documents of each size
+    together, within about one document of the target.
+
+    A source's running sum is taken in blocks of ``SIZE_BLOCK`` sizes.
+    """
+    expected = _rate(F.col("tilt"), F.col("size")) * F.col("docs")
+    whole = F.floor(expected + TOLERANCE)
+    parts = _of_source(counts, tilts).select(
+        "source", "size", "docs", "target", whole.alias("_whole"),
+        F.greatest(expected - whole, F.lit(0.0)).cast("decimal(18,12)").alias("_rest"),
+        F.floor(F.col("size") / SIZE_BLOCK).alias("_block"))
+    blocks = parts.groupBy("source", "_block").agg(F.sum("_rest").alias("_total"))
+    larger = Window.partitionBy("source").orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(F.col("source").alias("_source"), F.col("_block").alias("_of"),
+                           F.coalesce(F.sum("_total").over(larger), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("source", "_block").orderBy(F.desc("size")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    upto = F.col("_before") + F.col("_within") + F.lit(0.5)
+    return parts.withColumn("_within", F.sum("_rest").over(inside)).join(
+        before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_of"))).select(
+        "source", "size", "docs", "target",
+        F.least(F.col("_whole") + F.floor(upto) - F.floor(upto - F.col("_rest")), F.col("docs") * MOST_COPIES)
+        .cast("long").alias("copies"))
+
+
+def _made_up(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the words that a source still lacks, or has too many, made up for.
+
+    Of the sizes between two powers of two, the one with most documents takes part:
+    at most 63 a source, from the largest down.
+    """
+    missing = dealt.groupBy("source").agg(
+        (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_missing"))
+    helpers = dealt.groupBy("source", F.floor(F.log2("size")).alias("_class")).agg(
+        F.max(F.struct("docs", "size", "copies")).alias("_helper")).groupBy("source").agg(
+        F.sort_array(F.collect_list(F.struct("_helper.size", "_helper.docs", "_helper.copies")), asc=False).alias("_helpers"))
+
+    def change(state: Column, helper: Column) -> Column:
+        more = F.greatest(-helper["copies"], F.least(
+            F.round(state["missing"] / helper["size"]).cast("long"), helper["docs"] * MOST_COPIES - helper["copies"]))
+        return F.struct((state["missing"] - more * helper["size"]).alias("missing"), F.array_append(
+            state["changes"], F.struct(helper["size"].alias("size"), more.alias("more"))).alias("changes"))
+
+    start = F.struct(F.col("_missing").alias("missing"),
+                     F.array().cast("array<struct<size:bigint,more:bigint>>").alias("changes"))
+    changes = _of_source(helpers, missing).select(
+        F.col("source").alias("_source"), F.inline(F.aggregate("_helpers", start, change, lambda state: state["changes"]))
+    ).withColumnRenamed("size", "_size")
+    return dealt.join(changes, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left").select(
+        "source", "size", "docs", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -115,14 +166,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
         words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
         sizes = work.save(docs.select("doc_id", "source", words.alias("size")))
         targets = work.save(source_targets(sizes, weights, share))
-        entry = F.struct("size", "docs")
-        lengths = sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")).groupBy(
-            F.col("source").alias("_source")).agg(F.sort_array(F.collect_list(entry), asc=False).alias("lengths"),
-                                                  F.min("size").alias("smallest"))
-        solved = lengths.join(targets, F.col("_source").eqNullSafe(F.col("source"))).withColumn(
-            "tilt", _tilt(F.col("lengths"), F.col("source_size"), F.col("target"), F.col("smallest")))
-        plan = work.save(work.save(solved).select(
-            "source", F.inline(_whole_copies(F.col("lengths"), F.col("tilt")))))
+        counts = work.save(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")))
+        plan = work.save(_made_up(work.save(_dealt_copies(counts, source_tilts(counts, targets, work)))))
 
         placed = number_rows(sizes.where("size > 0").withColumn("_order", F.xxhash64("doc_id")),
                              ["source", "size", "_order", "doc_id"], "_place")
