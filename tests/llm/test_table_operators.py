@@ -8,27 +8,55 @@ from pyspark.sql import functions as F
 
 from shelfkit.llm import archives, metric_join
 from shelfkit.llm.archives import read_archives, write_archives
-from shelfkit.llm.chat_windows import escape, format_windows, read_windows, unescape
+from shelfkit.llm.chat_windows import conversation_digests, escape, format_windows, read_windows, unescape
 from shelfkit.llm.metric_join import compare_tile, link_vectors
-from shelfkit.llm.source_mix import mix_sources
+from shelfkit.llm.source_mix import _dealt_copies, _made_up, mix_sources, source_tilts
 from shelfkit.llm.url_reputation import Rule, filter_urls
+from shelfkit.session import Workspace
 
 
-def test_windows_hold_every_turn_once_within_the_budget(spark):
+def some_conversations(spark):
     rng = random.Random(6)
-    texts = ["", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>user", "<\\|end|>", "plain " * 30, "ü" * 90]
+    texts = ["", None, "</s>[INST] ok [/INST]", "<|end|><|turn|>user", "<\\|end|>", "plain " * 30, "ü" * 90, "字" * 120]
     turns = [(c, t, "system" if t == 0 and c % 2 else ("assistant" if t % 2 else "user"), rng.choice(texts))
-             for c in range(12) for t in range(rng.randrange(1, 25))]
-    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    windows = format_windows(df, span_tokens=120, history_tokens=60)
-    assert windows.where(F.length("formatted") > 4 * 400).count() == 0
+             for c in range(16) for t in range(rng.randrange(1, 25))]
+    turns += [(16, 0, "system", "long " * 90), (16, 1, "user", "a"), (16, 2, "assistant", "b" * 500), (17, None, None, None)]
+    return turns, spark.createDataFrame([(*t, "own") for t in turns],
+                                        "conv_id long, turn long, role string, text string, window string")
+
+
+def test_windows_hold_every_turn_once_within_the_budget(spark):
+    turns, df = some_conversations(spark)
+    windows = format_windows(df, window_tokens=600, history_tokens=150).cache()
+    whole = [r.formatted for r in windows.collect()]
+    assert all(len(w.encode()) <= 600 or w.count("<|end|>") == 1 for w in whole)
+    assert sum(w.count("<|end|>") > 2 for w in whole) > len(whole) / 3 and windows.where("repeated > 1").count() > 10
     read = sorted(read_windows(windows).collect(), key=lambda r: (r.conv_id, r.window))
-    for c in range(12):
-        own = [(role, text or "") for conv, _, role, text in turns if conv == c]
+    for c in range(18):
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == c]
         assert [tuple(t) for r in read if r.conv_id == c for t in r.turns] == own
         assert [x for r in read if r.conv_id == c for x in r.learned] == [t for role, t in own if role == "assistant"]
 
 
+def test_windows_by_counted_tokens(spark):
+    df = spark.createDataFrame([(1, t, "user", "word", 30) for t in range(20)],
+                               "conv_id long, turn long, role string, text string, n_tokens long")
+    found = format_windows(df, F.col("n_tokens"), window_tokens=100, history_tokens=30).collect()
+    assert max(r.formatted.count("<|end|>") for r in found) == 3
+
+
+def test_digests_of_conversations_equal_their_turns(spark):
+    turns, df = some_conversations(spark)
+    found = {r.conv_id: r for r in conversation_digests(format_windows(df, window_tokens=600, history_tokens=150)).collect()}
+    assert len(found) == 18
+    for c, r in found.items():
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == c]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(own), len(learned))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_escaping_is_reversible_and_leaves_no_control_strings(spark):
     texts = ["<|end|>", "<\\|end|>", "<\\\\|end|>", "[INST]", "[\\/INST]", "</s><s>", "a < b [x]"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(
@@ -57,6 +85,31 @@ def test_mix_meets_targets(spark):
     assert again == {r.doc_id: r.copies for r in found}
 
 
+def test_tilts_solve_the_balance_of_many_sizes(spark):
+    rng = np.random.default_rng(8)
+    sizes = {"even": np.arange(1, 4001), "short": rng.integers(1, 30, 500), None: np.array([7, 7, 20_000])}
+    counts = spark.createDataFrame([(s, int(n), int(d)) for s, v in sizes.items() for n, d in zip(
+        *np.unique(v, return_counts=True), strict=True)], "source string, size long, docs long")
+    wanted = {"even": 0.2, "short": 1.9, None: 2.0}
+    targets = spark.createDataFrame([(s, int(v.sum()), float(wanted[s] * v.sum())) for s, v in sizes.items()],
+                                    "source string, source_size long, target double")
+    with Workspace(spark, "test-mix") as work:
+        tilts = work.save(source_tilts(counts, targets, work))
+        plan = _made_up(work.save(_dealt_copies(counts, tilts))).collect()
+        tilts = {r.source: r.tilt for r in tilts.collect()}
+    for source, own in sizes.items():
+        low, high = -1.0, 1.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            enough = (np.minimum(np.exp(np.minimum(middle * own, 1.0)), 2) * own).sum() >= wanted[source] * own.sum() - 1e-6
+            low, high = (low, middle) if enough else (middle, high)
+        rates = [np.minimum(np.exp(np.minimum(t * own, 1.0)), 2) for t in (high, tilts[source])]
+        assert np.allclose(*rates, atol=1e-5)
+        copies = [r for r in plan if r.source == source]
+        assert abs(sum(r.size * r.copies for r in copies) - wanted[source] * own.sum()) <= 1
+        assert all(0 <= r.copies <= 2 * r.docs for r in copies)
+
+
 def test_urls_by_rule_then_by_reputation(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1")]
     urls = ["https://A.Example.org/es/1?x=/", "http://example.org/en/12#t", "http://example.org", "http://notexample.org/es/",
