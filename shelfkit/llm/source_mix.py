@@ -130,14 +130,17 @@ def _dealt_copies(counts: DataFrame, tilts: DataFrame) -> DataFrame:
 def _made_up(dealt: DataFrame) -> DataFrame:
     """``dealt`` with the words that a source still lacks, or has too many, made up for.
 
-    Of the sizes between two powers of two, the one with most documents takes part:
-    at most 63 a source, from the largest down.
+    Of the sizes between two powers of two, the one with most room for further
+    copies and the one with most copies take part: at most 126 a source, from the
+    largest down.
     """
     missing = dealt.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_missing"))
+    entry = F.struct("size", "docs", "copies")
     helpers = dealt.groupBy("source", F.floor(F.log2("size")).alias("_class")).agg(
-        F.max(F.struct("docs", "size", "copies")).alias("_helper")).groupBy("source").agg(
-        F.sort_array(F.collect_list(F.struct("_helper.size", "_helper.docs", "_helper.copies")), asc=False).alias("_helpers"))
+        F.array(F.max(F.struct((F.col("docs") * MOST_COPIES - F.col("copies")).alias("most"), entry.alias("entry"))),
+                F.max(F.struct(F.col("copies").alias("most"), entry.alias("entry")))).alias("_two")).groupBy("source").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("_two.entry"))), asc=False).alias("_helpers"))
 
     def change(state: Column, helper: Column) -> Column:
         more = F.greatest(-helper["copies"], F.least(
