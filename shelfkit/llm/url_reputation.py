@@ -12,6 +12,7 @@ estimate of its domain.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,16 @@ MAX_BAD_SHARE = 0.5
 BOUND_DEVIATIONS = 1.645
 # Limits of a prior's weight, in labelled pages.
 WEAKEST, STRONGEST = 1.0, 10_000.0
-# Suffixes of more than one part under which domains are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "co.in")
+# Common suffixes of more than one part under which domains are registered, by country.
+REGISTRIES = {
+    "ar": "com edu gob net org", "au": "com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+    "hk": "com edu gov net org", "id": "ac co go or sch web", "il": "ac co gov net org", "in": "ac co firm gen gov ind net org",
+    "jp": "ac ad co ed go gr lg ne or", "kr": "ac co go ne or re", "mx": "com edu gob net org", "my": "com edu gov net org",
+    "nz": "ac co govt net org school", "sg": "com edu gov net org", "th": "ac co go in or", "tr": "com edu gov net org",
+    "tw": "com edu gov idv net org", "uk": "ac co gov ltd me net nhs org plc police sch", "vn": "com edu gov net org",
+    "za": "ac co gov net org web",
+}
+LONG_SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in REGISTRIES.items() for kind in kinds.split())
 
 
 @dataclass(frozen=True)
@@ -56,16 +65,30 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _domain_and_suffix(hosts: DataFrame) -> DataFrame:
-    parts = F.split("host", r"\.")
-    long_suffix = F.slice(parts, -2, 2)
-    is_long = (F.size(parts) > 1) & F.array_join(long_suffix, ".").isin(*LONG_SUFFIXES)
-    length = F.when(is_long, 2).otherwise(1)
-    return hosts.withColumns({"_parts": parts, "_length": length}).withColumns({
-        "suffix": F.array_join(F.slice("_parts", -F.col("_length"), F.col("_length")), "."),
-        "domain": F.when(F.size("_parts") > F.col("_length"), F.array_join(
-            F.slice("_parts", -F.col("_length") - 1, F.col("_length") + 1), ".")).otherwise(F.col("host")),
-    }).drop("_parts", "_length")
+def domain_and_suffix(hosts: DataFrame, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
+    """``hosts`` with the registered ``domain`` of each ``host`` and the ``suffix`` it is registered under.
+
+    ``suffixes`` may be the whole public suffix list, with its ``*.`` and ``!`` entries; the last
+    part of a name is always a suffix.  Ports and user names don't count.  An IP
+    address is its own domain and suffix.
+    """
+    entries = [(s.lstrip("!*").lstrip("."), int(s.startswith("*")) - int(s.startswith("!"))) for s in suffixes]
+    deepest = max((entry.count(".") + 1 for entry, _ in entries), default=1)
+    known = F.broadcast(hosts.sparkSession.createDataFrame(entries, "_entry string, _more int"))
+    name = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
+    address = name.rlike(r"^\[|^[0-9]+(\.[0-9]+){3}$")
+
+    def tail(length: Column) -> Column:
+        return F.array_join(F.slice("_parts", -length, length), ".")
+
+    tails = hosts.withColumn("_parts", F.when(address, F.array(name)).otherwise(F.split(name, r"\."))).withColumn(
+        "_length", F.explode(F.sequence(F.lit(1), F.least(F.size("_parts"), F.lit(deepest)))))
+    exception, length = F.col("_more") < 0, F.col("_length") + F.col("_more")
+    return tails.join(known, tail(F.col("_length")) == F.col("_entry"), "left").groupBy(*hosts.columns, "_parts").agg(
+        F.coalesce(F.max(F.when(exception, length)), F.max(F.when(length <= F.size("_parts"), length)), F.lit(1))
+        .alias("_length")).select(
+        *hosts.columns, tail(F.col("_length")).alias("suffix"),
+        tail(F.least(F.col("_length") + 1, F.size("_parts"))).alias("domain"))
 
 
 def _prior(groups: DataFrame) -> tuple[float, float]:
@@ -84,9 +107,10 @@ def _prior(groups: DataFrame) -> tuple[float, float]:
     return mean, min(max(weight, WEAKEST), STRONGEST)
 
 
-def host_reputations(outcomes: DataFrame, max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+def host_reputations(outcomes: DataFrame, max_bad_share: float = MAX_BAD_SHARE,
+                     suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """``(host, bad_share, least_bad_share, blocked)`` from ``(host, labelled, bad)`` counts."""
-    hosts = _domain_and_suffix(outcomes.where("host != ''"))
+    hosts = domain_and_suffix(outcomes.where("host != ''"), suffixes)
     counts = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*counts)
     suffixes = domains.groupBy("suffix").agg(*counts)
@@ -114,7 +138,7 @@ def host_reputations(outcomes: DataFrame, max_bad_share: float = MAX_BAD_SHARE)
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule],
-                max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+                max_bad_share: float = MAX_BAD_SHARE, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
 
     ``labels`` says of pages, by ``page_id``, whether they are ``bad``; a page
@@ -126,7 +150,7 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule],
     read = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     outcomes = read.join(judged, "page_id", "left").groupBy("host").agg(
         F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    blocked = host_reputations(outcomes, max_bad_share).where("blocked").select("host", "blocked")
+    blocked = host_reputations(outcomes, max_bad_share, suffixes).where("blocked").select("host", "blocked")
     found = read.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     return found.join(blocked, "host", "left").select(
         "page_id", "host", "path", "_rule.rule",

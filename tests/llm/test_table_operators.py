@@ -11,7 +11,7 @@ from shelfkit.llm.archives import read_archives, write_archives
 from shelfkit.llm.chat_windows import conversation_digests, escape, format_windows, read_windows, unescape
 from shelfkit.llm.metric_join import compare_tile, link_vectors
 from shelfkit.llm.source_mix import _dealt_copies, _made_up, mix_sources, source_tilts
-from shelfkit.llm.url_reputation import Rule, filter_urls
+from shelfkit.llm.url_reputation import Rule, domain_and_suffix, filter_urls
 from shelfkit.session import Workspace
 
 
@@ -136,6 +136,19 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
         1000: "block", 1001: "allow", 1002: "allow"}
 
 
+def test_registered_domains(spark):
+    expected = {"a.b.gov.uk": ("b.gov.uk", "gov.uk"), "shop.co.kr:8080": ("shop.co.kr", "co.kr"), "co.kr": ("co.kr", "co.kr"),
+                "10.0.0.1": ("10.0.0.1",) * 2, "10.0.0.1:80": ("10.0.0.1",) * 2, "[::1]:80": ("[::1]",) * 2,
+                "me@x.example.org.": ("example.org", "org"), "localhost": ("localhost", "localhost"), "..": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in domain_and_suffix(hosts).collect()} | {"..": ("", "")} == expected
+    own = {"a.b.c.ck": ("b.c.ck", "c.ck"), "x.www.ck": ("www.ck", "ck"), "ck": ("ck", "ck"), "a.b.uk": ("b.uk", "uk")}
+    hosts = spark.createDataFrame([(h,) for h in own], "host string")
+    found = domain_and_suffix(hosts, ["uk", "ck", "*.ck", "!www.ck"])
+    assert {r.host: (r.domain, r.suffix) for r in found.collect()} == own
+    assert domain_and_suffix(hosts, []).where("suffix like '%.%'").count() == 0
+
+
 def brute_force_links(x):
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     linked = x @ x.T >= 0.9

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfkit.llm import byte_pair, language, line_quality
 from shelfkit.llm.jaccard_join import near_duplicate_groups, similar_groups
-from shelfkit.llm.licences import find_licences
+from shelfkit.llm.licences import SENTENCES, find_licences
 
 DOCS = "doc_id long, text string, lang string, source string, node long, label string"
 
@@ -164,6 +164,33 @@ def test_licences_in_their_usual_wordings(spark):
     assert found[len(expected) - 1].unknown_sentences == ["Published under the moon licence."]
 
 
+def test_licences_need_their_clauses_in_a_row(spark):
+    grant, source, binary, endorse = (next(t for n, t in SENTENCES if n == f"bsd-{part}")
+                                      for part in ("grant", "source", "binary", "endorse"))
+    mit = "\n\n".join(t for n, t in SENTENCES if n in ("mit-grant", "mit-notice"))
+    advertising = ("All advertising materials mentioning features or use of this software\nmust display the following "
+                   "acknowledgement: This product includes software developed by Example Inc. and others.")
+    modify = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    expected = {
+        f"{grant}\n(1) {source}\n(2) {binary}": ["BSD-2-Clause"],
+        f"{grant}\na) {source}\nb) {binary}\nc) {endorse}": ["BSD-3-Clause"],
+        f"{grant}\n1. {source}\n2. {binary}\n3. {advertising}\n4. {endorse}": ["BSD-4-Clause"],
+        f"{grant}\n{source}\n" + "Something else is told here.\n" * 50 + binary: [],
+        f"{modify} version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0-only"],
+        f"{modify} as published by the Free Software Foundation; version 2 of the License.": ["GPL-2.0-only"],
+        "    GNU GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Preamble": ["GPL-3.0-only"],
+        "// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+        "// SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC\nOR not": ["Apache-2.0", "MIT", "ISC"],
+        f"MIT License\n\nCopyright (c) Example\n\n{mit}".replace(", ", ",\n"): ["MIT"],
+        "Words.\nCC0 1.0 Universal\nMore words.": ["CC0-1.0"],
+        "To the extent possible under law, the author has waived all copyright and\nrelated or neighboring rights to this "
+        "work.": ["CC0-1.0"],
+    }
+    found = {r.doc_id: r.licences for r in find_licences(frame(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_licences_by_sentence_sequences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted\n"
            "provided that the following conditions are met: Redistributions of source code must retain the above "
