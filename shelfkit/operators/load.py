@@ -159,3 +159,11 @@ def load(staged: DataFrame, store: TableStore, model: Model = BOOKS,
             links = new_links(eligible, stored_dims[br.dimension.name], store.read(br.name), model)
             result.counts[br.name], result.added[br.name] = store.append(br.name, links)
     return result
+
+
+def store_rejects(staged: DataFrame, verdicts: DataFrame, store: TableStore, order_col: str = "src_seq") -> int:
+    """Write the rejected rows with their reasons to the rejects table, each once: a
+    rerun into the same store adds none that it holds.  Returns the rows added."""
+    store.declare(REJECTS_TABLE, store.model.rejects)
+    ranges = store.key_ranges(staged, order_col) if store.exists(REJECTS_TABLE) else []
+    return store.append_new(REJECTS_TABLE, C.rejected_rows(staged, verdicts, order_col), order_col, ranges)

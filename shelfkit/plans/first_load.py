@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from shelfkit.operators import checks as C
 from shelfkit.operators import normalize as N
 from shelfkit.operators.keys import dense_number, first_seen
+from shelfkit.operators.load import store_rejects
 from shelfkit.session import work_dir
 from shelfkit.sources.tables import Catalog
+from shelfkit.sources.targets import TableStore
 from shelfkit.spec import AUTHOR, BOOK, BOOK_AUTHOR, CATEGORY, PUBLISHER, SUPPLIER, Dimension
 
 
@@ -48,12 +50,11 @@ def book_table(spark: SparkSession, base: str, rejects_dir: str | None = None) -
     """Book entity table: each SKU once from its first row, with dimension ids.
 
     Rows with a NULL SKU (``null_key``) and later rows of a repeated SKU
-    (``duplicate_key``) are written with their reason to a rejects table.
+    (``duplicate_key``) are written with their reason to a rejects table in ``rejects_dir``.
     """
     staged = Catalog(spark, base).staged()
     verdicts = C.primary_key(staged.select("src_seq", BOOK.key), [BOOK.key])
-    rejected = C.rejected_rows(staged, verdicts)
-    rejected.write.mode("append").parquet(rejects_dir or f"{work_dir(spark, 'book-rejects')}/rejected_rows")
+    store_rejects(staged, verdicts, TableStore(spark, rejects_dir or work_dir(spark, "book-rejects")))
     dims = N.dimensions(staged, list(BOOK.references))
     books = N.entity(staged, BOOK, dims)
     return books.select(*[F.col(c) for c in [BOOK.key, *BOOK.carried]],

@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 from shelfkit.functions.text import is_blank
 from shelfkit.operators import checks as C
 from shelfkit.operators.keys import anti_join, lookup
+from shelfkit.operators.load import store_rejects
 from shelfkit.session import work_dir
 from shelfkit.sources.ranges import equal_depth_ranges, read_by_range
 from shelfkit.sources.tables import Catalog
+from shelfkit.sources.targets import TableStore
 from shelfkit.plans.sql_text import TOO_LONG_SQL, utf16_units_sql
 from shelfkit.spec import BOUNDED_COLUMNS, STAGING_SCHEMA
 
@@ -65,11 +67,10 @@ def check_length(spark: SparkSession, base: str) -> DataFrame:
 
 def staging_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Validate every staged row once; rejected rows are written with their reason
-    to a quarantine table, and the per-row verdicts are returned."""
+    to a quarantine table in ``out_dir``, and the per-row verdicts are returned."""
     staged = Catalog(spark, base).staged()
     verdicts = C.quarantine(staged)
-    out_dir = out_dir or work_dir(spark, "quarantine")
-    C.rejected_rows(staged, verdicts).write.mode("append").parquet(f"{out_dir}/rejected_rows")
+    store_rejects(staged, verdicts, TableStore(spark, out_dir or work_dir(spark, "quarantine")))
     return verdicts.select("src_seq", "status", "reason")
 
 
