@@ -236,3 +236,13 @@ def test_shards_are_even_in_bytes_and_one_to_a_task(spark, tmp_path):
     manifest = write_archives(pages, f"file://{tmp_path}/even", shards=20)
     sizes = [r.bytes for r in manifest.collect()]
     assert len(sizes) == 20 and max(sizes) < 1.5 * sum(sizes) / 20
+
+
+def test_empty_tables_give_empty_results(spark):
+    def empty(schema):
+        return spark.createDataFrame([], schema)
+
+    assert mix_sources(empty("doc_id long, source string, text string")).count() == 0
+    turns = empty("conv_id long, turn long, role string, text string")
+    assert conversation_digests(format_windows(turns)).count() == 0
+    assert filter_urls(empty("page_id long, url string"), empty("page_id long, bad int"), []).count() == 0
