@@ -1,8 +1,8 @@
 """Multinomial naive Bayes text classification with DataFrame aggregates.
 
-Training is three combining aggregates over (document, token) counts; scoring
-joins each document's tokens with the per-token class counts, so the work is
-spread by token and by document and no model matrix is built in one place.
+Training counts the tokens of each class in one combining aggregate, which moves a
+row per token and class; scoring joins each document's tokens with one row of class
+weights per token, so the work is spread and no model matrix is built in one place.
 Only the per-class summary (one row per class) is brought to the driver.
 """
 
@@ -14,41 +14,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfkit.session import materialize
+
 # Tokens are runs of letters and digits, lower-cased.
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def token_counts(df: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
-    """``(id, token, k)``: how often each token occurs in each document's whole text."""
+def tokens(df: DataFrame, keep: str, text_cols: list[str]) -> DataFrame:
+    """``(keep, token)``: a row for each token in each document's whole text."""
     text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols]))
-    toks = df.select(id_col, F.explode(F.split(text, TOKEN_SPLIT)).alias("token"))
-    toks = toks.where(F.col("token") != "")
-    return toks.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("k"))
+    return df.select(keep, F.explode(F.split(text, TOKEN_SPLIT)).alias("token")).where(F.col("token") != "")
 
 
 @dataclass
 class NaiveBayes:
     classes: list[tuple[str, float, float]]   # (label, log prior, log denominator)
     token_class: DataFrame                    # (token, label, log_count) for seen pairs
-    vocabulary: DataFrame                     # (token)
 
 
 def train(docs: DataFrame, id_col: str, label_col: str, text_cols: list[str]) -> NaiveBayes:
     """Fit class priors and Laplace-smoothed token likelihoods."""
-    labels = docs.select(id_col, label_col)
-    counts = token_counts(docs, id_col, text_cols).join(labels, id_col)
-    per_pair = counts.groupBy("token", label_col).agg(F.sum("k").alias("n"))
-    vocab = per_pair.select("token").distinct()
-    v = vocab.count()
+    known = tokens(docs.where(F.col(id_col).isNotNull()), label_col, text_cols)
+    per_pair = materialize(known.groupBy("token", label_col).agg(F.count(F.lit(1)).alias("n")))
+    v = per_pair.select("token").distinct().count()
     per_class = per_pair.groupBy(label_col).agg(F.sum("n").alias("tokens"))
-    class_docs = labels.groupBy(label_col).agg(F.count(F.lit(1)).alias("docs"))
+    class_docs = docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("docs"))
     summary = class_docs.join(per_class, label_col, "left").collect()
     total = sum(r["docs"] for r in summary)
     classes = [(r[label_col], math.log(r["docs"] / total), math.log((r["tokens"] or 0) + v))
                for r in summary]
     token_class = per_pair.select("token", F.col(label_col).alias("label"),
                                   F.log(F.col("n") + F.lit(1.0)).alias("log_count"))
-    return NaiveBayes(classes, token_class, vocab)
+    return NaiveBayes(classes, token_class)
 
 
 def predict(model: NaiveBayes, docs: DataFrame, id_col: str, text_cols: list[str]) -> DataFrame:
@@ -57,18 +54,16 @@ def predict(model: NaiveBayes, docs: DataFrame, id_col: str, text_cols: list[str
     score(d, c) = log prior(c) - K_d * log(N_c + V) + sum over tokens t of d
     seen with c of k_dt * log(n_ct + 1), where K_d counts d's known tokens.
     """
-    counts = token_counts(docs, id_col, text_cols).join(model.vocabulary, "token", "left_semi")
-    known = counts.groupBy(id_col).agg(F.sum("k").alias("_kd"))
-    matched = (counts.join(model.token_class, "token")
-               .groupBy(id_col, "label").agg(F.sum(F.col("k") * F.col("log_count")).alias("_m")))
-    per_doc = matched.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "_m"))).alias("_ms"))
-    scored = (docs.select(id_col).distinct().join(known, id_col, "left").join(per_doc, id_col, "left")
-              .fillna({"_kd": 0}))
+    by_label = model.token_class.groupBy("token").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "log_count"))).alias("_by_label"))
+    weights = by_label.select("token", F.array(*[
+        F.coalesce(F.col("_by_label")[F.lit(label)], F.lit(0.0)) for label, _, _ in model.classes]).alias("_weights"))
+    matched = tokens(docs, id_col, text_cols).join(weights, "token").groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("_kd"), *[F.sum(F.col("_weights")[i]).alias(f"_m{i}") for i in range(len(model.classes))])
+    scored = docs.select(id_col).distinct().join(matched, id_col, "left")
     options = []
-    for label, prior, denom in model.classes:
-        s = (F.lit(prior) - F.col("_kd") * F.lit(denom)
-             + F.coalesce(F.element_at(F.col("_ms"), F.lit(label)), F.lit(0.0)))
+    for i, (label, prior, denom) in enumerate(model.classes):
+        s = F.lit(prior) - F.coalesce("_kd", F.lit(0)) * F.lit(denom) + F.coalesce(f"_m{i}", F.lit(0.0))
         options.append(F.struct(s.alias("log_score"), F.lit(label).alias("label")))
     best = F.greatest(*options) if len(options) > 1 else options[0]
     return scored.select(id_col, best["label"].alias("label"), best["log_score"].alias("log_score"))
