@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from shelfkit.operators import changes as CH
-from shelfkit.session import work_dir
+from shelfkit.session import Workspace, work_dir
 from shelfkit.sources.tables import Catalog
 from tests.conftest import folder, rows_of
 
@@ -107,3 +107,15 @@ def test_current_documents_match_sequential_fold(spark, data_root):
     cat = Catalog(spark, base)
     got = {r[0]: tuple(r) for r in CH.current_documents(CH.decode(cat.feed()), cat.export(), FIELDS).collect()}
     assert got == want
+
+
+def test_joins_are_planned_from_the_size_of_the_events(spark):
+    # Made-up inserts of 1 KB that doesn't compress.
+    text = F.concat(*[F.sha2(F.concat(F.lit(f"{i}-"), "id"), 512) for i in range(8)])
+    event = F.concat(F.lit('{"operationType": "insert", "documentKey": {"_id": {"$oid": "'), "id",
+                     F.lit('"}}, "fullDocument": {"SKU": "'), text, F.lit('"}}'))
+    with Workspace(spark, "sizes") as work:
+        feed = work.save(spark.range(2000).select(
+            F.col("id").alias("src_seq"), event.alias("msg_value")))
+        events = work.save(CH._events(CH.decode(feed)))
+        assert events._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > 500_000
