@@ -24,7 +24,9 @@ LOG = """src_seq long, column_name string, doc_id string, changed_at timestamp,
 def field_changes(decoded: DataFrame, states: DataFrame, columns: dict[str, str]) -> DataFrame:
     """A row for each event and column whose value it changes in a document that exists
     before and after it."""
-    touched = states.join(CH.well_formed(decoded).select("doc_id").distinct(), "doc_id", "left_semi")
+    # Shuffled, as a large batch holds more documents than a broadcast should.
+    ids = CH.well_formed(decoded).select("doc_id").distinct().hint("merge")
+    touched = states.join(ids, "doc_id", "left_semi")
     before = touched.withColumn("exported_at", F.timestamp_seconds(F.lit(0)))
     changes = document_changes(decoded, before, columns).where("existed AND exists AND src_seq IS NOT NULL")
     names = F.array(*map(F.lit, columns))
