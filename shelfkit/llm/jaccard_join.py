@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from shelfkit.llm.word_arrays import HASH_BITS, blocks, mix, shingle_sets
 from shelfkit.operators.graph import linked_components
-from shelfkit.session import Workspace, broadcast_if_small
+from shelfkit.operators.keys import join_chosen
+from shelfkit.session import Workspace
 
 # A shingle is widespread when at least this many of some 4 million shingles
 # read together by a task are equal.  Such shingles come last in the order, and the
@@ -281,24 +282,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         sets = texts.where("n_shingles > 0 and doc is not null").groupBy("node").agg(
             F.min("doc").alias("doc"), F.first("n_shingles").alias("size"))
         smallest_partner = F.ceil(F.col("size") * percent / 100)
-        likely = work.save(sets.join(meetings.groupBy("node").count(), "node").where(
+        # Spark takes some of these tables for far smaller than they are, and would broadcast
+        # a row per text.  So joins that grow with the texts are merge joins.
+        likely = work.save(sets.join(meetings.groupBy("node").count().hint("merge"), "node").where(
             F.col("count") > F.floor(smallest_partner / MEETING_SHARE)).drop("count"))
-        near = meetings.join(broadcast_if_small(likely.select("node")), "node")
+        near = join_chosen(meetings, likely.select("node"), "node")
         lowest = near.groupBy("shingle").agg(F.min("node").alias("low"))
         candidates = linked_components(near.join(lowest, "shingle"), "node", "low").withColumnRenamed(
             "label", "candidate")
         members = work.save(_tiled(work.save(likely.join(candidates, "node")), percent, partitions))
         known = members.select("node", "candidate", "size", "tiles")
-        tiles = (given.join(broadcast_if_small(members), "doc").select("text", *known.columns)
+        tiles = (join_chosen(given, members, "doc", F.size("tiles")).select("text", *known.columns)
                  .mapInArrow(_set_rows(words), known.withColumn("shingles", F.lit(b"")).schema)
                  .select("node", "candidate", "size", "shingles", F.inline("tiles")))
         links = tiles.groupBy("tile").applyInArrow(_tile_links(percent), "high long, low long")
         linked = linked_components(links, "high", "low")
 
-        placed = sets.join(linked, "node", "left").select(
+        placed = sets.join(linked.hint("merge"), "node", "left").select(
             "node", "doc", F.coalesce("label", "node").alias("label"))
         smallest = placed.groupBy("label").agg(F.min("doc").alias("component_id"))
-        found = placed.join(smallest, "label").select("node", "component_id")
-        return work.keep(texts.join(found, "node", "left").select(
+        found = placed.join(smallest.hint("merge"), "label").select("node", "component_id")
+        return work.keep(texts.join(found.hint("merge"), "node", "left").select(
             F.col("doc").alias(id_col), "n_shingles",
             F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc")).alias("component_id")))

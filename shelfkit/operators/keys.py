@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfkit.session import materialize
 
+# The most rows, or parts of rows, that join_chosen broadcasts, and the bits of its
+# bitmap, which takes 8 MB.
+BROADCAST_ROWS = 200_000
+BITMAP_BITS = 1 << 26
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     """Join condition matching each column pair exactly, NULL matching NULL.
@@ -135,3 +140,30 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str, partitions:
     return (ranged.join(F.broadcast(offsets), ["_part", *groups])
             .withColumn(out_col, F.col("_start") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_tie", "_mid", "_part", "_first", "_start"))
+
+
+def possible_matches(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``chosen``, and a few others whose key only has the
+    same place in a bitmap.  The bitmap has a fixed size, however many keys are chosen."""
+    place = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    bitmap = chosen.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmap), (F.bitmap_bucket_number(place) == F.col("_bucket"))
+                     & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
+def join_chosen(rows: DataFrame, chosen: DataFrame, key: str, parts: Column | None = None) -> DataFrame:
+    """Join a large table with an already written one that holds some of its keys.
+
+    A small ``chosen`` is broadcast.  Otherwise a bitmap of its keys is, so that only rows
+    that may match are shuffled.  What the driver holds is limited either way.  ``parts``
+    counts the elements of a row that holds an array.
+    """
+    total = chosen.agg(F.sum(F.lit(1) if parts is None else parts)).first()[0] or 0
+    if total <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(chosen), key)
+    # A fixed number of partitions, as Spark would merge those that are small before a later step fills them.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return possible_matches(rows, chosen, key).repartition(partitions, key).join(chosen.hint("merge"), key)

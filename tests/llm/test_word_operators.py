@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfkit.llm import byte_pair, language, line_quality
+from shelfkit.llm import byte_pair, jaccard_join, language, line_quality
 from shelfkit.llm.jaccard_join import near_duplicate_groups, similar_groups
 from shelfkit.llm.licences import SENTENCES, find_licences
+from shelfkit.operators import keys
+from shelfkit.session import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, node long, label string"
 
@@ -66,6 +68,20 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_near_duplicates_never_broadcast_a_row_per_text(spark, monkeypatch):
+    """Joins hold when every table that grows with the texts is too large to broadcast."""
+    rng = random.Random(8)
+    texts = [text for _ in range(30) for text in [prose(rng, 100)] for _ in range(2)]
+    texts = [f"{text} end" if i % 4 == 1 else text for i, text in enumerate(texts)]
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
+    joins = []
+    monkeypatch.setattr(jaccard_join.Workspace, "keep", lambda self, df: joins.append(
+        df._jdf.queryExecution().sparkPlan().toString()) or materialize(df))
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+    assert "SortMergeJoin" in joins[-1] and "BroadcastHashJoin" not in joins[-1]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_groups(frame(spark, []).limit(0)).count() == 0
 

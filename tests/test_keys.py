@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfkit.operators import keys
 from shelfkit.operators.keys import anti_join, dense_number, first_rows, number_rows
 
 
@@ -36,3 +37,14 @@ def test_first_rows_and_null_safe_anti_join(spark):
     existing = spark.createDataFrame([("a",), (None,)], "sku string")
     kept = anti_join(df, existing, [("sku", "sku")])
     assert sorted(r[0] for r in kept.collect()) == [4]
+
+
+def test_a_join_with_many_chosen_keys_is_the_same_join(spark, monkeypatch):
+    rows = spark.range(20_000).select((F.col("id") % 15_000 - 50).alias("k"), "id").unionByName(
+        spark.createDataFrame([(None, -1)], "k long, id long"))
+    chosen = spark.range(0, 3000, 3).select(F.col("id").alias("k"), F.col("id").cast("string").alias("name"))
+    expected = sorted(map(tuple, keys.join_chosen(rows, chosen, "k").collect()))
+    assert len(expected) == sum((i % 15_000 - 50) in range(0, 3000, 3) for i in range(20_000))
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 10)
+    assert sorted(map(tuple, keys.join_chosen(rows, chosen, "k").collect())) == expected
+    assert len(expected) <= keys.possible_matches(rows, chosen, "k").count() < 1.1 * len(expected)
